@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,20 +45,29 @@ def archive_shape(df: DataFrame, spec: TableSpec, round_doubles: bool = True, zo
 def require_not_null(df: DataFrame, columns: list[str] | tuple[str, ...], context: str = "write") -> DataFrame:
     """Declare ``columns`` non-nullable; a NULL in any of them fails the job.
 
-    ``coalesce(c, raise_error(...))`` is non-nullable in the schema and raises
-    when a NULL reaches it. Apply it directly before the write: an unused
-    guarded column could otherwise be pruned away by the optimizer.
+    ``coalesce(c, raise_error(...), <literal>)`` raises when a NULL reaches
+    it, and the trailing literal (never reached) makes the column
+    non-nullable in the schema. Apply it directly before the write: an
+    unused guarded column could otherwise be pruned away by the optimizer.
     """
     out = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if f.name in columns:
             msg = f"{context}: required column {f.name} is NULL"
-            c = F.coalesce(c, F.raise_error(F.lit(msg)).cast(f.dataType))
+            c = F.coalesce(c, F.raise_error(F.lit(msg)).cast(f.dataType), _placeholder(f.dataType))
         out.append(c.alias(f.name))
     return df.select(*out)
 
 
+def _placeholder(data_type: T.DataType) -> Column:
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType, T.DateType)):
+        return F.lit(dt.datetime(1970, 1, 1)).cast(data_type)
+    if isinstance(data_type, T.StringType):
+        return F.lit("")
+    return F.lit(0).cast(data_type)
+
+
 def times_as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """Render the given wall-clock columns as 'yyyy-MM-dd HH:mm:ss.SSSSSS' text, in place."""
     return df.select(*[micro_text(c).alias(c) if c in columns else F.col(c) for c in df.columns])

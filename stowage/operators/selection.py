@@ -72,13 +72,14 @@ def children_of(children: DataFrame, parents: DataFrame, rel: Relation, parent_c
     """
     if not parent_cols:
         return keep_children_of(children, parents, rel)
-    return children.join(_parent_side(parents, rel, parent_cols), rel.foreign_key, "inner")
+    joined = children.join(_parent_side(parents, rel, parent_cols), rel.foreign_key, "inner")
+    return joined.select(*children.columns, *parent_cols.values())
 
 
 def keep_children_of(children: DataFrame, parent_keys: DataFrame, rel: Relation, key_col: str | None = None) -> DataFrame:
     """Semi-join: children whose foreign key is in a key table; each child once."""
     keys = parent_keys.select(F.col(key_col or rel.parent.key).alias(rel.foreign_key))
-    return children.join(keys, rel.foreign_key, "left_semi")
+    return children.join(keys, rel.foreign_key, "left_semi").select(*children.columns)
 
 
 def drop_children_of(children: DataFrame, parent_keys: DataFrame, rel: Relation, key_col: str | None = None) -> DataFrame:
@@ -87,7 +88,7 @@ def drop_children_of(children: DataFrame, parent_keys: DataFrame, rel: Relation,
     A NULL foreign key matches nothing, so such children survive, as orphans do.
     """
     keys = parent_keys.select(F.col(key_col or rel.parent.key).alias(rel.foreign_key))
-    return children.join(keys, rel.foreign_key, "left_anti")
+    return children.join(keys, rel.foreign_key, "left_anti").select(*children.columns)
 
 
 def orphans(children: DataFrame, parents: DataFrame, rel: Relation) -> DataFrame:
@@ -98,9 +99,9 @@ def orphans(children: DataFrame, parents: DataFrame, rel: Relation) -> DataFrame
 def childless(parents: DataFrame, children: DataFrame, rel: Relation) -> DataFrame:
     """Parents no child points to."""
     refs = children.select(F.col(rel.foreign_key).alias(rel.parent.key)).where(F.col(rel.parent.key).isNotNull())
-    return parents.join(refs, rel.parent.key, "left_anti")
+    return parents.join(refs, rel.parent.key, "left_anti").select(*parents.columns)
 
 
 def attach_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join on one key: every left row once per matching right row, or with NULLs."""
-    return left.join(right, key, "left")
+    return left.join(right, key, "left").select(*left.columns, *[c for c in right.columns if c != key])
