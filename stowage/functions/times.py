@@ -61,13 +61,19 @@ def local_date_of_instant(col: Column | str, zone: str = LOCAL_ZONE) -> Column:
 
 
 def day_start(col: Column | str) -> Column:
-    """Wall-clock midnight of the value's day."""
-    return F.date_trunc("DAY", F.col(col) if isinstance(col, str) else col)
+    """Wall-clock midnight of the value's day (``timestamp_ntz``).
+
+    ``date_trunc`` would read the value in the session zone and return an
+    instant; a date cast back to ``timestamp_ntz`` involves no zone.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.to_date(c).cast("timestamp_ntz")
 
 
 def hour_start(col: Column | str) -> Column:
-    """Wall-clock start of the value's hour."""
-    return F.date_trunc("HOUR", F.col(col) if isinstance(col, str) else col)
+    """Wall-clock start of the value's hour (``timestamp_ntz``), computed without any zone."""
+    hour_us = F.lit(3_600_000_000)
+    return wall_from_micros(F.floor(wall_micros(col) / hour_us) * hour_us)
 
 
 def midnight(value) -> dt.datetime:
@@ -100,7 +106,7 @@ def wall_micros(col: Column | str) -> Column:
 
 def wall_from_micros(micros: Column) -> Column:
     """The wall-clock ``timestamp_ntz`` that is ``micros`` after 1970-01-01 00:00."""
-    return F.convert_timezone(F.lit("UTC"), F.lit("UTC"), F.timestamp_add("MICROSECOND", micros, _epoch()))
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def micros_of(value) -> int:
