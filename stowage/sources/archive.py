@@ -146,3 +146,42 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
         .agg(F.max_by(packed, F.col(order_col)).alias("_row"))
         .select(*[F.col("_row")[c].alias(c) for c in cols])
     )
+
+
+def upsert_by_key(
+    batch: DataFrame,
+    target: str,
+    key: str,
+    order_col: str,
+    schema: T.StructType,
+    partition_col: str = ARCHIVE_DATE,
+) -> None:
+    """Merge ``batch`` into a date-partitioned ``target``: per key the row with the highest ``order_col`` wins.
+
+    ``order_col`` is carried only by the batch; stored rows rank below any
+    batch row. A key's new row may land in another partition than its old
+    copy, so the partitions rebuilt are those of the batch plus those that
+    hold a batch key today (found on the key and partition columns only).
+    If a rebuilt partition would end empty, the whole table is rewritten,
+    since a dynamic overwrite cannot remove a partition.
+    """
+    spark = batch.sparkSession
+    cols = [f.name for f in schema.fields]
+    new = staged(latest_per_key(batch.select(*cols, order_col), key, order_col).select(*cols))
+    existing = read_partitioned(spark, target, schema)
+    if existing is None:
+        _write(new, target, "append", partition_col)
+        return
+    keys = new.select(key)
+    holding = existing.select(key, partition_col).join(keys, key, "left_semi").select(partition_col)
+    dates = [r[0] for r in new.select(partition_col).union(holding).distinct().collect()]
+    if not dates:
+        return
+    kept = existing.where(_partition_filter(partition_col, dates)).join(keys, key, "left_anti")
+    rebuilt = staged(kept.unionByName(new))
+    present = {r[0] for r in rebuilt.select(partition_col).distinct().collect()}
+    if any(d not in present for d in dates):
+        whole = staged(existing.join(keys, key, "left_anti").unionByName(new))
+        _write(whole, target, "overwrite", partition_col)
+        return
+    _write(rebuilt, target, "overwrite", partition_col, dynamic=True)
