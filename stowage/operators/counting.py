@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.times import local_date_of_instant, midnight
-from stowage.operators.selection import in_range
+from stowage.operators.selection import bounded_broadcast, in_range
 from stowage.spec import LOCAL_ZONE, Relation
 
 
@@ -33,8 +33,16 @@ def children_per_parent(children: DataFrame, rel: Relation, col: str = "n_childr
 
 
 def parents_with_child_counts(parents: DataFrame, children: DataFrame, rel: Relation, col: str = "n_children") -> DataFrame:
-    """Parents (all columns) with their number of children; childless parents are dropped."""
-    counts = children_per_parent(children, rel, col).withColumnRenamed(rel.foreign_key, rel.parent.key)
+    """Parents (all columns) with their number of children; childless parents are dropped.
+
+    A parent set of bounded size is broadcast and filters the child scan
+    first, so only its children are aggregated; a larger one meets the
+    per-key counts of all children. Either way the children are counted per
+    key before any shuffle.
+    """
+    keys, small = bounded_broadcast(parents.select(F.col(rel.parent.key).alias(rel.foreign_key)))
+    kids = children.join(keys, rel.foreign_key, "left_semi") if small else children
+    counts = children_per_parent(kids, rel, col).withColumnRenamed(rel.foreign_key, rel.parent.key)
     return parents.join(counts, rel.parent.key, "inner")
 
 

@@ -19,6 +19,25 @@ from pyspark.sql import functions as F
 from stowage.functions.times import local_to_instant, wall_time
 from stowage.spec import LOCAL_ZONE, Relation
 
+# Largest key set (rows) shipped whole to every task. A parent window or a
+# purge's key set below this is broadcast, so the child side is filtered in
+# place with no shuffle and a hot parent key costs nothing extra; above it
+# the join shuffles both sides and adaptive execution splits a hot key's
+# partition. Keys are short strings: 2 million rows stay well under 200 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``(broadcast(df), True)`` when ``df`` holds at most ``max_rows`` rows, else ``(df, False)``.
+
+    The size is checked exactly with a count (cheap for a filtered key
+    column or a staged table), not guessed from file sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False
+
 
 def in_range(df: DataFrame, col: str, start, end) -> DataFrame:
     """Rows with ``start <= col < end``; NULL times never qualify."""
@@ -72,13 +91,14 @@ def children_of(children: DataFrame, parents: DataFrame, rel: Relation, parent_c
     """
     if not parent_cols:
         return keep_children_of(children, parents, rel)
-    joined = children.join(_parent_side(parents, rel, parent_cols), rel.foreign_key, "inner")
+    side, _ = bounded_broadcast(_parent_side(parents, rel, parent_cols))
+    joined = children.join(side, rel.foreign_key, "inner")
     return joined.select(*children.columns, *parent_cols.values())
 
 
 def keep_children_of(children: DataFrame, parent_keys: DataFrame, rel: Relation, key_col: str | None = None) -> DataFrame:
     """Semi-join: children whose foreign key is in a key table; each child once."""
-    keys = parent_keys.select(F.col(key_col or rel.parent.key).alias(rel.foreign_key))
+    keys, _ = bounded_broadcast(parent_keys.select(F.col(key_col or rel.parent.key).alias(rel.foreign_key)))
     return children.join(keys, rel.foreign_key, "left_semi").select(*children.columns)
 
 
@@ -87,7 +107,7 @@ def drop_children_of(children: DataFrame, parent_keys: DataFrame, rel: Relation,
 
     A NULL foreign key matches nothing, so such children survive, as orphans do.
     """
-    keys = parent_keys.select(F.col(key_col or rel.parent.key).alias(rel.foreign_key))
+    keys, _ = bounded_broadcast(parent_keys.select(F.col(key_col or rel.parent.key).alias(rel.foreign_key)))
     return children.join(keys, rel.foreign_key, "left_anti").select(*children.columns)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.operators.buckets import count_per_window
@@ -54,11 +54,10 @@ def count_hourly_to_daily(spark: SparkSession, tables_dir: str, start=D(2023, 11
     parents = in_range(table(spark, tables_dir, "workflow"), WORKFLOW.time_col, start, end).select(WORKFLOW.key, WORKFLOW.time_col)
     weighted = parents_with_child_counts(parents, table(spark, tables_dir, "task_result"), FAMILY)
     hourly = count_per_window(weighted, WORKFLOW.time_col, start, end, HOUR, weight_col="n_children", count_col="n_hour")
-    with_day = hourly.select(
+    day = Window.partitionBy("day")
+    return hourly.select(
         F.to_date("window_start").alias("day"), F.hour("window_start").cast("int").alias("hour"), "n_hour"
-    )
-    daily = with_day.groupBy("day").agg(F.sum("n_hour").cast("long").alias("n_day"))
-    return with_day.join(daily, "day").select("day", "hour", "n_hour", "n_day")
+    ).withColumn("n_day", F.sum("n_hour").over(day).cast("long"))
 
 
 COUNT_HOURLY_TO_DAILY_SQL = """
