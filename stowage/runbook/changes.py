@@ -29,6 +29,10 @@ from stowage.streaming.cdc import (
 
 CHANGES = "workflow_changes"
 
+# Buckets of the mirror table: fixed for the table's life, sized so one
+# bucket stays a modest file at the expected table size.
+MIRROR_BUCKETS = 16
+
 
 def _stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     path = table_path(tables_dir, CHANGES)
@@ -80,7 +84,7 @@ FROM workflow_changes
 def cdc_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retaining parent mirror kept current from the change stream; deleted keys keep their last image."""
     root = scratch(spark, "cdc_mirror")
-    run_mirror(_stream(spark, tables_dir), WORKFLOW, f"{root}/mirror", f"{root}/checkpoint")
+    run_mirror(_stream(spark, tables_dir), WORKFLOW, f"{root}/mirror", f"{root}/checkpoint", buckets=MIRROR_BUCKETS)
     return read_mirror(spark, f"{root}/mirror", WORKFLOW)
 
 

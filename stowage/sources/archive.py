@@ -114,23 +114,29 @@ def merge_latest(
     The target is partitioned by ``bucket_col = pmod(xxhash64(key), buckets)``;
     only buckets the updates touch are read and rewritten. A replayed or late
     update (a lower ``order_col``) loses to what is stored, so applying the
-    same updates twice, or in any split, gives the same table.
+    same updates twice, or in any split, gives the same table. Rows are
+    reduced per key before any shuffle by bucket, so each bucket is written
+    by one task as one file and a hot key never concentrates work.
     """
     spark = updates.sparkSession
     cols = [f.name for f in schema.fields]
-    tagged = updates.select(*cols).withColumn(bucket_col, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    full_schema = T.StructType(schema.fields + [T.StructField(bucket_col, T.IntegerType(), True)])
-    tagged = staged(latest_per_key(tagged, key, order_col))
-    touched = [r[0] for r in tagged.select(bucket_col).distinct().collect()]
-    if not touched:
-        return
-    existing = read_partitioned(spark, target, full_schema)
-    if existing is None:
-        _write(tagged, target, "append", bucket_col)
-        return
-    current = existing.where(F.col(bucket_col).isin(touched))
-    merged = staged(latest_per_key(current.unionByName(tagged), key, order_col))
-    _write(merged, target, "overwrite", bucket_col, dynamic=True)
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    # The batch is re-derivable from its source, so a cache (not a checkpoint) serves its two uses.
+    tagged = latest_per_key(updates.select(*cols), key, order_col).withColumn(bucket_col, bucket).persist()
+    try:
+        touched = [r[0] for r in tagged.select(bucket_col).distinct().collect()]
+        if not touched:
+            return
+        full_schema = T.StructType(schema.fields + [T.StructField(bucket_col, T.IntegerType(), True)])
+        existing = read_partitioned(spark, target, full_schema)
+        if existing is None:
+            _write(tagged.repartition(bucket_col), target, "append", bucket_col)
+            return
+        current = existing.where(F.col(bucket_col).isin(touched))
+        merged = staged(latest_per_key(current.unionByName(tagged), key, order_col).repartition(bucket_col))
+        _write(merged, target, "overwrite", bucket_col, dynamic=True)
+    finally:
+        tagged.unpersist()
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
