@@ -191,3 +191,22 @@ def upsert_by_key(
         _write(whole, target, "overwrite", partition_col)
         return
     _write(rebuilt, target, "overwrite", partition_col, dynamic=True)
+
+
+def merge_into_table(updates: DataFrame, table_name: str, key: str, order_col: str) -> None:
+    """Keyed upsert into a catalog table whose format supports ``MERGE INTO`` (Iceberg, Delta).
+
+    The updates are reduced to the latest row per key first; a stored row is
+    replaced only by a row with a higher ``order_col``, so replays are harmless.
+    Plain Parquet tables cannot merge: use :func:`merge_latest` or
+    :func:`upsert_by_key` for those.
+    """
+    spark = updates.sparkSession
+    view = f"_stowage_updates_{abs(hash((table_name, key))) % 10**8}"
+    latest_per_key(updates, key, order_col).createOrReplaceTempView(view)
+    spark.sql(
+        f"MERGE INTO {table_name} t USING {view} s ON t.`{key}` = s.`{key}` "
+        f"WHEN MATCHED AND s.`{order_col}` > t.`{order_col}` THEN UPDATE SET * "
+        f"WHEN NOT MATCHED THEN INSERT *"
+    )
+    spark.catalog.dropTempView(view)

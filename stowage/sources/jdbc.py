@@ -80,3 +80,41 @@ def read_jdbc_window_join(
     props = {"preferTimestampNTZ": "true", **(properties or {})}
     df = spark.read.jdbc(url, window_join_query(rel, parent_table, child_table), predicates=predicates, properties=props)
     return df.select(*rel.child.columns)
+
+
+def delete_by_staged_keys(
+    keys: DataFrame,
+    url: str,
+    table: str,
+    column: str,
+    stage_table: str,
+    properties: dict | None = None,
+) -> int:
+    """Delete rows of ``table`` whose ``column`` is in ``keys``, in one statement.
+
+    The keys are written by the executors to ``stage_table`` (replacing it),
+    then the driver sends a single ``DELETE ... WHERE column IN (SELECT ...)``
+    in one transaction, so no key list passes through the driver and no
+    value is pasted into SQL. Returns the number of deleted rows.
+    """
+    props = dict(properties or {})
+    key_col = keys.columns[0]
+    keys.select(key_col).distinct().write.mode("overwrite").jdbc(url, stage_table, properties=props)
+    jvm = keys.sparkSession.sparkContext._jvm
+    jprops = jvm.java.util.Properties()
+    for k, v in props.items():
+        jprops.setProperty(k, str(v))
+    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    try:
+        conn.setAutoCommit(False)
+        stmt = conn.createStatement()
+        deleted = stmt.executeUpdate(
+            f'DELETE FROM {table} WHERE "{column}" IN (SELECT "{key_col}" FROM {stage_table})'
+        )
+        conn.commit()
+        return int(deleted)
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()
