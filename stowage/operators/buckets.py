@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.times import micros_of, wall_from_micros, wall_micros, wall_time
@@ -97,7 +97,9 @@ def adaptive_buckets(events: DataFrame, time_col: str, start, end, cap: int = 50
     read in ``pages = ceil(n / cap)`` pages. The work runs on a per-second
     histogram: each second's chain of enclosing windows is derived in closed
     form, windows are counted once per level, and each second picks the
-    coarsest window that qualifies. ``weight_col`` lets the caller pass
+    coarsest window that qualifies. A qualifying window's descendants all
+    qualify (counts only shrink, spans only narrow), so that window is the
+    bucket the recursive halving would stop at. ``weight_col`` lets the caller pass
     pre-aggregated counts instead of one row per event.
 
     Returns ``window_start, window_end, n, pages``.
@@ -109,13 +111,16 @@ def adaptive_buckets(events: DataFrame, time_col: str, start, end, cap: int = 50
 
     measure = F.sum(weight_col) if weight_col else F.count(F.lit(1))
     inside = events.where((F.col(time_col) >= wall_time(start)) & (F.col(time_col) < wall_time(end)))
+    # Per-second counts first: partial aggregation collapses a burst second map-side.
     hist = inside.groupBy(F.floor(wall_micros(time_col) / F.lit(1_000_000)).cast("long").alias("sec")).agg(
         measure.cast("long").alias("n_sec")
     )
-
     root_lo = F.lit(s_sec) + F.floor((F.col("sec") - F.lit(s_sec)) / F.lit(root_sec)).cast("long") * F.lit(root_sec)
-    root_hi = F.least(root_lo + F.lit(root_sec), F.lit(e_sec))
-    first = F.array(F.struct(root_lo.alias("lo"), root_hi.alias("hi")))
+    # One root holds at most root_sec histogram rows whatever the data size, so the
+    # histogram is partitioned by root once and every later step stays inside a root.
+    hist = hist.withColumn("root", root_lo).repartition("root")
+    root_hi = F.least(F.col("root") + F.lit(root_sec), F.lit(e_sec))
+    first = F.array(F.struct(F.col("root").alias("lo"), root_hi.alias("hi")))
 
     def split(acc, _x):
         last = F.element_at(acc, -1)
@@ -129,18 +134,18 @@ def adaptive_buckets(events: DataFrame, time_col: str, start, end, cap: int = 50
         return F.concat(acc, F.array(nxt))
 
     chains = hist.select(
-        "sec", "n_sec",
+        "root", "sec", "n_sec",
         F.array_distinct(F.aggregate(F.sequence(F.lit(1), F.lit(levels)), first, split)).alias("chain"),
     )
-    nodes = chains.select("sec", "n_sec", F.posexplode("chain").alias("level", "node")).select(
-        "sec", "n_sec", "level", F.col("node.lo").alias("lo"), F.col("node.hi").alias("hi")
+    nodes = chains.select("root", "sec", "n_sec", F.posexplode("chain").alias("level", "node")).select(
+        "root", "sec", "n_sec", "level", F.col("node.lo").alias("lo"), F.col("node.hi").alias("hi")
     )
-    node_counts = nodes.groupBy("lo", "hi").agg(F.sum("n_sec").cast("long").alias("n"))
-    qualified = nodes.join(node_counts, ["lo", "hi"]).where(
-        (F.col("n") <= F.lit(cap)) | ((F.col("hi") - F.col("lo")) <= F.lit(min_seconds))
+    counted = nodes.withColumn("n", F.sum("n_sec").over(Window.partitionBy("root", "lo", "hi")).cast("long"))
+    qualified = counted.where((F.col("n") <= F.lit(cap)) | ((F.col("hi") - F.col("lo")) <= F.lit(min_seconds)))
+    chosen = qualified.withColumn("_best", F.min("level").over(Window.partitionBy("root", "sec"))).where(
+        F.col("level") == F.col("_best")
     )
-    chosen = qualified.groupBy("sec").agg(F.min_by(F.struct("lo", "hi", "n"), F.col("level")).alias("b"))
-    buckets = chosen.select("b.lo", "b.hi", "b.n").distinct()
+    buckets = chosen.groupBy("root", "lo", "hi").agg(F.max("n").alias("n"))
     return buckets.select(
         wall_from_micros(F.col("lo") * F.lit(1_000_000)).alias("window_start"),
         wall_from_micros(F.col("hi") * F.lit(1_000_000)).alias("window_end"),
