@@ -154,3 +154,34 @@ SELECT s._seq, 'late' AS finding, s.workflow_id, s.copies FROM per_seq s
 WHERE EXISTS (SELECT 1 FROM pos p WHERE p.workflow_id = s.workflow_id AND p._seq > s._seq AND p.arrival < s.first_pos)
 """
 
+
+
+def reconcile_mirror(spark: SparkSession, tables_dir: str, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Compare the retaining mirror built from the change log with the current source table.
+
+    Every finding of a field-by-field reconciliation (``workflow_id, finding,
+    field, source_value, archive_value``): a key the source deleted shows as
+    ``missing_in_source`` (the mirror retains it), and any field where the
+    latest logged image differs from the source row shows as ``mismatch``.
+    The mirror is computed from the log in batch form, as the stream would
+    leave it.
+    """
+    from stowage.operators.reconcile import compare_rows
+    from stowage.runbook.reconcile import field_pairs
+    from stowage.streaming.cdc import mirror_rows
+
+    mirror = mirror_rows(table(spark, tables_dir, CHANGES), WORKFLOW, zone)
+    return compare_rows(table(spark, tables_dir, "workflow"), mirror, WORKFLOW.key, field_pairs(WORKFLOW, zone))
+
+
+def _reconcile_mirror_sql() -> str:
+    from stowage.runbook.reconcile import RECONCILE_PARENT_ROWS_SQL
+
+    archive_filter = "SELECT * FROM workflow_archive WHERE archive_date >= DATE '2023-11-01' AND archive_date < DATE '2023-12-21'"
+    source_filter = """SELECT * FROM workflow
+     WHERE create_time >= TIMESTAMP '2023-11-01 00:00:00' AND create_time < TIMESTAMP '2023-12-21 00:00:00'"""
+    sql = RECONCILE_PARENT_ROWS_SQL.replace(archive_filter, f"SELECT * EXCLUDE (_seq) FROM ({CDC_MIRROR_SQL})")
+    return sql.replace(source_filter, "SELECT * FROM workflow")
+
+
+RECONCILE_MIRROR_SQL = _reconcile_mirror_sql()

@@ -199,3 +199,23 @@ SELECT day, source_count, archive_count, source_count = archive_count AS match F
 )
 """
 
+
+
+def reconcile_counts(spark: SparkSession, tables_dir: str, start=D(2023, 11, 1), end=D(2023, 12, 21),
+                     zone: str = "Asia/Shanghai") -> DataFrame:
+    """Both tables' daily reconciliation in one report: ``table_name, day, source_count, archive_count, match``.
+
+    Parents count by local creation day on both sides; children count by
+    their parent's local day in the source and by ``archive_date`` in the
+    archive, so a correct copy always matches.
+    """
+    kids = reconcile_counts_children(spark, tables_dir, start, end).select(F.lit("result").alias("table_name"), "*")
+    pars = reconcile_counts_parents(spark, tables_dir, start, end, zone).select(F.lit("workflow").alias("table_name"), "*")
+    return kids.unionByName(pars)
+
+
+RECONCILE_COUNTS_SQL = f"""
+SELECT 'result' AS table_name, * FROM ({RECONCILE_COUNTS_CHILDREN_SQL})
+UNION ALL
+SELECT 'workflow' AS table_name, * FROM ({RECONCILE_COUNTS_PARENTS_SQL})
+"""

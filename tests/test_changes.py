@@ -21,6 +21,7 @@ CASES = [
     (c.materialize_changelog, c.MATERIALIZE_CHANGELOG_SQL),
     (c.mirror_deleted_rows, c.MIRROR_DELETED_ROWS_SQL),
     (c.changelog_replay_check, c.CHANGELOG_REPLAY_CHECK_SQL),
+    (c.reconcile_mirror, c.RECONCILE_MIRROR_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     (c.reconcile_counts_parents, c.RECONCILE_COUNTS_PARENTS_SQL),
     (c.reconcile_counts_own_basis, c.RECONCILE_COUNTS_OWN_BASIS_SQL),
     (c.day_archive_complete, c.DAY_ARCHIVE_COMPLETE_SQL),
+    (c.reconcile_counts, c.RECONCILE_COUNTS_SQL),
 ]
 
 
