@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 # time (broadcast once a side is measured small, split skewed partitions of a
 # hot parent key), and archive instants are written as plain microseconds.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -93,8 +93,8 @@ def delete_by_staged_keys(
     """Delete rows of ``table`` whose ``column`` is in ``keys``, in one statement.
 
     The keys are written by the executors to ``stage_table`` (replacing it),
-    then the driver sends a single ``DELETE ... WHERE column IN (SELECT ...)``
-    in one transaction, so no key list passes through the driver and no
+    then Spark's driver process sends a single ``DELETE ... WHERE column IN
+    (SELECT ...)`` in one transaction, so no key list is collected and no
     value is pasted into SQL. Returns the number of deleted rows.
     """
     props = dict(properties or {})
