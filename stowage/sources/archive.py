@@ -210,3 +210,35 @@ def merge_into_table(updates: DataFrame, table_name: str, key: str, order_col: s
         f"WHEN NOT MATCHED THEN INSERT *"
     )
     spark.catalog.dropTempView(view)
+
+
+def append_latest(
+    updates: DataFrame,
+    target: str,
+    key: str,
+    order_col: str,
+    schema: T.StructType,
+    bucket_col: str,
+    buckets: int,
+) -> None:
+    """Merge-on-read ingestion: append the batch's latest row per key, bucketed by key.
+
+    The cost is proportional to the batch, not to the table. Readers take
+    the highest ``order_col`` per key (:func:`read_latest`); a replayed batch
+    appends identical rows, which that reduction absorbs.
+    :func:`compact_latest` folds the appended rows back to one per key.
+    """
+    cols = [f.name for f in schema.fields]
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    rows = latest_per_key(updates.select(*cols), key, order_col).withColumn(bucket_col, bucket)
+    _write(rows.repartition(bucket_col), target, "append", bucket_col)
+
+
+def read_latest(df: DataFrame, key: str, order_col: str) -> DataFrame:
+    """The current rows of a merge-on-read table: per key, the highest ``order_col``."""
+    return latest_per_key(df, key, order_col)
+
+
+def compact_latest(df: DataFrame, target: str, key: str, order_col: str, bucket_col: str) -> None:
+    """Rewrite a merge-on-read table (read as ``df`` from ``target``) as one row per key."""
+    overwrite_table(latest_per_key(df, key, order_col).repartition(bucket_col), target, bucket_col)

@@ -10,6 +10,16 @@ re-insert replaces it. Because the merge keeps the highest ``_seq``,
 replayed batches, late rows and any split of the log into batches give the
 same table; the checkpoint records which files were consumed, so a stopped
 mirror restarts where it left off.
+
+Two write modes:
+
+* ``merge`` (copy-on-write): each micro-batch rewrites the buckets it
+  touches, so the stored table always holds one row per key;
+* ``append`` (merge-on-read): each micro-batch appends only its latest image
+  per key, at a cost proportional to the batch; readers reduce to the
+  highest ``_seq`` per key and :func:`compact_mirror` folds the table when
+  convenient. This is the mode for a large mirror whose batches touch
+  keys all over the table.
 """
 
 from __future__ import annotations
@@ -23,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowage.operators.changelog import SEQ, after_images, latest_per_key
 from stowage.operators.conform import archive_shape
-from stowage.sources.archive import merge_latest
+from stowage.sources.archive import append_latest, compact_latest, merge_latest, read_latest
 from stowage.sources.tables import archive_schema_of, read_partitioned
 from stowage.spec import CHANGE_SCHEMA, LOCAL_ZONE, TableSpec
 
@@ -65,23 +75,24 @@ def mirror_rows(changes: DataFrame, spec: TableSpec, zone: str = LOCAL_ZONE, rou
 
 
 def batch_applier(spec: TableSpec, target: str, buckets: int = 64, zone: str = LOCAL_ZONE,
-                  round_doubles: bool = True) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that merges one micro-batch into the mirror at ``target``."""
+                  round_doubles: bool = True, mode: str = "merge") -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that applies one micro-batch to the mirror at ``target``."""
     schema = mirror_schema(spec, round_doubles)
+    write = {"merge": merge_latest, "append": append_latest}[mode]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = mirror_rows(batch, spec, zone, round_doubles)
-        merge_latest(rows, target, spec.archive_name(spec.key), SEQ, schema, BUCKET, buckets)
+        write(rows, target, spec.archive_name(spec.key), SEQ, schema, BUCKET, buckets)
 
     return apply
 
 
 def run_mirror(stream: DataFrame, spec: TableSpec, target: str, checkpoint: str, buckets: int = 64,
                zone: str = LOCAL_ZONE, available_now: bool = True, processing_time: str = "3 seconds",
-               round_doubles: bool = True) -> StreamingQuery:
+               round_doubles: bool = True, mode: str = "merge") -> StreamingQuery:
     """Start the retaining mirror of ``stream`` into ``target``; waits for the end when ``available_now``."""
     writer = (
-        stream.writeStream.foreachBatch(batch_applier(spec, target, buckets, zone, round_doubles))
+        stream.writeStream.foreachBatch(batch_applier(spec, target, buckets, zone, round_doubles, mode))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -91,14 +102,28 @@ def run_mirror(stream: DataFrame, spec: TableSpec, target: str, checkpoint: str,
     return q
 
 
-def read_mirror(spark: SparkSession, target: str, spec: TableSpec, round_doubles: bool = True) -> DataFrame:
-    """The mirror's rows (without its bucket column); empty when nothing was applied yet."""
+def read_mirror(spark: SparkSession, target: str, spec: TableSpec, round_doubles: bool = True,
+                mode: str = "merge") -> DataFrame:
+    """The mirror's rows (without its bucket column); empty when nothing was applied yet.
+
+    In ``append`` mode the stored rows are reduced to the highest ``_seq`` per key.
+    """
     schema = mirror_schema(spec, round_doubles)
     full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
     df = read_partitioned(spark, target, full)
     if df is None:
         return spark.createDataFrame([], schema)
-    return df.select(*[f.name for f in schema.fields])
+    rows = df.select(*[f.name for f in schema.fields])
+    return read_latest(rows, spec.archive_name(spec.key), SEQ) if mode == "append" else rows
+
+
+def compact_mirror(spark: SparkSession, target: str, spec: TableSpec, round_doubles: bool = True) -> None:
+    """Fold an ``append``-mode mirror to one row per key (the highest ``_seq``)."""
+    schema = mirror_schema(spec, round_doubles)
+    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
+    df = read_partitioned(spark, target, full)
+    if df is not None:
+        compact_latest(df, target, spec.archive_name(spec.key), SEQ, BUCKET)
 
 
 def run_keyed_sink(stream: DataFrame, key: str, target: str, checkpoint: str, schema: T.StructType,

@@ -49,3 +49,20 @@ def test_mirror_same_for_any_batch_split(spark, sf01, tmp_path):
     whole = c.cdc_mirror(spark, sf01)
     assert split.count() == whole.count()
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+
+
+def test_append_mode_mirror_equals_merge_mode(spark, sf01, tmp_path):
+    from stowage.streaming.cdc import compact_mirror
+
+    folder = os.path.join(sf01)
+    stream = change_stream(spark, folder, CHANGE_SCHEMA, file_glob="workflow_changes.parquet")
+    target = str(tmp_path / "mirror")
+    run_mirror(stream, WORKFLOW, target, str(tmp_path / "ckpt"), buckets=8, mode="append")
+    run_mirror(stream, WORKFLOW, target, str(tmp_path / "ckpt2"), buckets=8, mode="append")  # a full replay
+    appended = read_mirror(spark, target, WORKFLOW, mode="append")
+    whole = c.cdc_mirror(spark, sf01)
+    assert appended.exceptAll(whole).count() == 0 and whole.exceptAll(appended).count() == 0
+    compact_mirror(spark, target, WORKFLOW)
+    folded = read_mirror(spark, target, WORKFLOW)
+    assert folded.count() == whole.count()
+    assert folded.exceptAll(whole).count() == 0
