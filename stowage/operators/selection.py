@@ -31,9 +31,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tupl
     """``(broadcast(df), True)`` when ``df`` holds at most ``max_rows`` rows, else ``(df, False)``.
 
     The size is checked exactly with a count (cheap for a filtered key
-    column or a staged table), not guessed from file sizes.
+    column or a staged table, and aggregated per task before any shuffle),
+    not guessed from file sizes.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
