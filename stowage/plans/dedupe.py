@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.functions.times import instant_to_local
+from stowage.session import staged
 from stowage.sources.archive import overwrite_table
 from stowage.spec import ARCHIVE_DATE, LOCAL_ZONE, TableSpec
 
@@ -41,5 +42,26 @@ def dedupe(archive: DataFrame, source: DataFrame, spec: TableSpec, zone: str = L
 
 def dedupe_archive(archive: DataFrame, source: DataFrame, spec: TableSpec, target: str,
                    zone: str = LOCAL_ZONE) -> None:
-    """Rewrite ``target`` (the archive ``archive`` was read from) with one row per key."""
-    overwrite_table(dedupe(archive, source, spec, zone), target, ARCHIVE_DATE)
+    """Rewrite ``target`` (the archive ``archive`` was read from) with one row per key.
+
+    Only partitions holding a copy of a repeated key are read and rewritten
+    (dynamic partition overwrite); all copies of such a key lie in those
+    partitions, so choosing among them needs nothing else. Should a partition
+    end up empty, which a dynamic overwrite cannot express, the whole table
+    is rewritten instead.
+    """
+    key = spec.archive_name(spec.key)
+    repeated = archive.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    dates = [r[0] for r in archive.join(repeated.select(key), key, "left_semi").select(ARCHIVE_DATE).distinct().collect()]
+    if not dates:
+        return
+    present = [d for d in dates if d is not None]
+    in_touched = F.col(ARCHIVE_DATE).isin(present) if present else F.lit(False)
+    if len(present) < len(dates):
+        in_touched = in_touched | F.col(ARCHIVE_DATE).isNull()
+    rebuilt = staged(dedupe(archive.where(in_touched), source, spec, zone))
+    kept_dates = {r[0] for r in rebuilt.select(ARCHIVE_DATE).distinct().collect()}
+    if any(d not in kept_dates for d in dates):
+        overwrite_table(dedupe(archive, source, spec, zone), target, ARCHIVE_DATE)
+        return
+    rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ARCHIVE_DATE).parquet(target)

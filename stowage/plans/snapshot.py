@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stowage.operators.conform import times_as_text
-from stowage.session import staged
 from stowage.spec import TableSpec
 
 
@@ -20,9 +19,9 @@ def snapshot(source: DataFrame, spec: TableSpec, target: str) -> int:
     written table is counted against the source; a difference raises.
     Returns the row count.
     """
-    rows = staged(times_as_text(source.select(*spec.columns), spec.time_columns))
+    rows = times_as_text(source.select(*spec.columns), spec.time_columns)
     rows.write.mode("overwrite").parquet(target)
-    expected = rows.count()
+    expected = source.count()
     written = source.sparkSession.read.parquet(target).count()
     if written != expected:
         raise SnapshotCountMismatch(f"snapshot wrote {written} rows, source has {expected}")

@@ -93,3 +93,28 @@ def test_archive_dates_are_parent_days(spark, sf01):
     parents = table(spark, sf01, "workflow").select(F.col("workflow_id").alias("workflow_id_id"), F.to_date("create_time").alias("d"))
     assert kids.join(parents, "workflow_id_id").where(F.col("d") != F.col("archive_date")).count() == 0
     assert kids.where(F.col("archive_date") > D(2023, 12, 6)).count() == 0
+
+
+def test_dedupe_keeps_one_copy_per_key_preferring_the_source_image(spark, sf01):
+    from stowage.plans.dedupe import equals_source
+    from stowage.spec import RESULT
+
+    archive = table(spark, sf01, "result_archive")
+    out = copies_dedupe(spark, sf01)
+    assert out.count() == archive.select("id").distinct().count()
+    assert out.groupBy("id").count().where(F.col("count") > 1).count() == 0
+    could = equals_source(archive, table(spark, sf01, "task_result"), RESULT).where("_same").select("id").distinct()
+    kept = equals_source(out, table(spark, sf01, "task_result"), RESULT).where("_same").select("id")
+    assert could.exceptAll(kept).count() == 0
+    repeated = archive.groupBy("id").count().where(F.col("count") > 1).select("id")
+    clean_days = archive.select("archive_date").distinct().exceptAll(
+        archive.join(repeated, "id", "left_semi").select("archive_date").distinct())
+    before = archive.join(clean_days, "archive_date", "left_semi")
+    after = out.join(clean_days, "archive_date", "left_semi")
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def copies_dedupe(spark, folder):
+    from stowage.runbook.reconcile import dedupe_archive
+
+    return dedupe_archive(spark, folder)
