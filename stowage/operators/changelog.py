@@ -87,3 +87,33 @@ def replay_findings(changes: DataFrame, key: str, position_col: str) -> DataFram
     )
     replayed = per_seq.where(F.col("copies") > 1).select(SEQ, F.lit("replayed").alias("finding"), key, "copies")
     return replayed.unionByName(late)
+
+
+# Operation codes of a before/after change envelope: create, snapshot read, update, delete.
+ENVELOPE_OPS = {"c": "create", "r": "read", "u": "update", "d": "delete"}
+
+
+def envelope_to_changelog(events: DataFrame, seq_col: str, op_col: str = "op", before_col: str = "before",
+                          after_col: str = "after", ts_col: str | None = None) -> DataFrame:
+    """Flatten before/after change events into kind-tagged change-log rows.
+
+    A create or snapshot read becomes ``+I`` with the after image, an update
+    becomes a ``-U`` row (before image) and a ``+U`` row (after image), and a
+    delete becomes ``-D`` with the before image. Each event yields an array of
+    ``(_op, image)`` structs that is exploded, so the flattening is one
+    narrow step. Output: ``_seq, _op, _ts`` (when ``ts_col`` is given) and
+    the image's fields.
+    """
+    before, after, op = F.col(before_col), F.col(after_col), F.col(op_col)
+
+    def pair(code: str, image: F.Column) -> F.Column:
+        return F.struct(F.lit(code).alias("_op"), image.alias("_image"))
+
+    rows = F.when(op.isin("c", "r"), F.array(pair(INSERT, after))).when(
+        op == "u", F.array(pair(UPDATE_BEFORE, before), pair(UPDATE_AFTER, after))
+    ).when(op == "d", F.array(pair(DELETE, before)))
+    extra = [F.col(ts_col).alias(TS)] if ts_col else []
+    exploded = events.select(F.col(seq_col).alias(SEQ), *extra, F.explode(rows).alias("_row"))
+    image_fields = events.schema[after_col].dataType.fieldNames()
+    return exploded.select(SEQ, F.col("_row._op").alias(OP), *([TS] if ts_col else []),
+                           *[F.col(f"_row._image.{f}").alias(f) for f in image_fields])

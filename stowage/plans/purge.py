@@ -84,3 +84,36 @@ def purge(store: ParquetStore, rel: Relation, keys: DataFrame, dry_run: bool = F
         store.rewrite(rel.child.name, drop_children_of(children, fixed, rel))
         store.rewrite(rel.parent.name, parents.join(fixed, rel.parent.key, "left_anti"))
     return deleted
+
+
+def purge_jdbc(keys: DataFrame, rel: Relation, url: str, parent_table: str, child_table: str,
+               stage_table: str, properties: dict | None = None) -> tuple[int, int]:
+    """Purge parents ``keys`` and their children from the operational database in one transaction.
+
+    The key set is written by the executors to ``stage_table``; Spark's
+    driver process then deletes the children and the parents with one
+    statement each, children first, and commits both together. Returns
+    ``(children deleted, parents deleted)``.
+    """
+    props = dict(properties or {})
+    pk = rel.parent.key
+    keys.select(pk).distinct().write.mode("overwrite").jdbc(url, stage_table, properties=props)
+    jvm = keys.sparkSession.sparkContext._jvm
+    jprops = jvm.java.util.Properties()
+    for k, v in props.items():
+        jprops.setProperty(k, str(v))
+    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    try:
+        conn.setAutoCommit(False)
+        stmt = conn.createStatement()
+        kids = stmt.executeUpdate(
+            f'DELETE FROM {child_table} WHERE "{rel.foreign_key}" IN (SELECT "{pk}" FROM {stage_table})')
+        pars = stmt.executeUpdate(
+            f'DELETE FROM {parent_table} WHERE "{pk}" IN (SELECT "{pk}" FROM {stage_table})')
+        conn.commit()
+        return int(kids), int(pars)
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()

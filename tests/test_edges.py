@@ -152,3 +152,17 @@ def test_replay_findings(spark):
     with_pos = log.withColumn("_pos", F.monotonically_increasing_id())
     found = sorted((r._seq, r.finding, r.copies) for r in replay_findings(with_pos.coalesce(1), "workflow_id", "_pos").collect())
     assert found == [(1, "replayed", 2), (2, "late", 1)]
+
+
+def test_envelope_to_changelog(spark):
+    from stowage.operators.changelog import envelope_to_changelog
+
+    schema = "seq long, op string, before struct<k:string,v:string>, after struct<k:string,v:string>"
+    events = spark.createDataFrame([
+        (1, "r", None, ("a", "1")),
+        (2, "c", None, ("b", "1")),
+        (3, "u", ("a", "1"), ("a", "2")),
+        (4, "d", ("b", "1"), None),
+    ], schema)
+    rows = sorted(tuple(r) for r in envelope_to_changelog(events, "seq").collect())
+    assert rows == [(1, "+I", "a", "1"), (2, "+I", "b", "1"), (3, "+U", "a", "2"), (3, "-U", "a", "1"), (4, "-D", "b", "1")]
