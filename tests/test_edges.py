@@ -166,3 +166,33 @@ def test_envelope_to_changelog(spark):
     ], schema)
     rows = sorted(tuple(r) for r in envelope_to_changelog(events, "seq").collect())
     assert rows == [(1, "+I", "a", "1"), (2, "+I", "b", "1"), (3, "+U", "a", "2"), (3, "-U", "a", "1"), (4, "-D", "b", "1")]
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "hot"]), st.sampled_from(["+I", "-U", "+U", "-D"])),
+             min_size=1, max_size=25),
+    st.lists(st.integers(0, 25), max_size=3),
+    st.randoms(use_true_random=False),
+)
+def test_merge_is_the_same_for_any_split_order_and_replay(spark, tmp_path_factory, ops, cuts, rnd):
+    from stowage.sources.archive import merge_latest
+    from stowage.sources.tables import read_partitioned
+    from stowage.streaming.cdc import mirror_rows, mirror_schema
+    from stowage.spec import WORKFLOW
+
+    # synthetic change rows: _seq is the log position; a batch may arrive late or twice
+    log = _changes(spark, [(i + 1, op, key, f"s{i}") for i, (key, op) in enumerate(ops)])
+    rows = log.collect()
+    bounds = sorted({0, len(rows), *[c for c in cuts if c < len(rows)]})
+    batches = [rows[a:b] for a, b in zip(bounds, bounds[1:])]
+    rnd.shuffle(batches)
+    batches.append(batches[0])
+    target = str(tmp_path_factory.mktemp("merge") / "t")
+    schema = mirror_schema(WORKFLOW)
+    for b in batches:
+        merge_latest(mirror_rows(spark.createDataFrame(b, CHANGE_SCHEMA), WORKFLOW), target, "workflow_id", "_seq", schema, "_b", 4)
+    stored = read_partitioned(spark, target)
+    got = {(r.workflow_id, r._seq, r.workflow_status) for r in stored.collect()} if stored is not None else set()
+    want = {(r.workflow_id, r._seq, r.workflow_status) for r in latest_images(log, "workflow_id").collect()}
+    assert got == want
