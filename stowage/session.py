@@ -14,8 +14,14 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for: adaptive execution re-plans joins at run
 # time (broadcast once a side is measured small, split skewed partitions of a
 # hot parent key), and archive instants are written as plain microseconds.
+# Broadcasts chosen from file-size estimates are off: a compressed file's size
+# does not bound its rows in memory. Joins broadcast either a side whose rows
+# were counted (stowage.operators.selection.bounded_broadcast) or a side
+# whose shuffle output adaptive execution has measured.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
