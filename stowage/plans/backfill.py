@@ -15,7 +15,6 @@ window_end, status ('ok' | 'empty' | 'failed'), rows_written``.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from stowage.functions.times import hour_start
 from stowage.operators.buckets import hour_spine
 from stowage.operators.conform import archive_shape, require_not_null
-from stowage.operators.selection import in_range
+from stowage.operators.selection import bounded_broadcast, in_range
 from stowage.session import staged
 from stowage.sources.archive import replace_rows
 from stowage.sources.tables import archive_schema_of
@@ -60,16 +59,24 @@ def parent_schema(rel: Relation, round_doubles: bool):
     return archive_schema_of(rel.parent.schema, rel.parent.renames, rel.parent.rounded if round_doubles else ())
 
 
+def window_parents(parents: DataFrame, rel: Relation, start, end, hours: DataFrame | None = None) -> DataFrame:
+    """Parents created in ``[start, end)`` with their local hour; ``hours`` (``window_start`` values) restricts them."""
+    p = in_range(parents, rel.parent.time_col, start, end).withColumn(HOUR, hour_start(rel.parent.time_col))
+    if hours is not None:
+        p = p.join(hours.select(F.col("window_start").alias(HOUR)), HOUR, "left_semi")
+    return p
+
+
 def family_rows(parents: DataFrame, children: DataFrame, rel: Relation, start, end,
                 hours: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(parents created in ``[start, end)``, their children tagged with the parent's time and hour).
 
     ``hours`` (a table of ``window_start`` values) restricts both to those parent hours.
     """
-    p = in_range(parents, rel.parent.time_col, start, end).withColumn(HOUR, hour_start(rel.parent.time_col))
-    if hours is not None:
-        p = p.join(hours.select(F.col("window_start").alias(HOUR)), HOUR, "left_semi")
-    side = p.select(F.col(rel.parent.key).alias(rel.foreign_key), F.col(rel.parent.time_col).alias(PARENT_TIME), HOUR)
+    p = window_parents(parents, rel, start, end, hours)
+    side, _ = bounded_broadcast(
+        p.select(F.col(rel.parent.key).alias(rel.foreign_key), F.col(rel.parent.time_col).alias(PARENT_TIME), HOUR)
+    )
     c = children.join(side, rel.foreign_key, "inner")
     return p, c
 
@@ -109,34 +116,35 @@ def write_parents(parents_window: DataFrame, rel: Relation, target: str, round_d
     return replace_rows(guarded, target, rel.parent.key, parent_schema(rel, round_doubles))
 
 
+def _ledger_part(spine: DataFrame, name: str, counts: DataFrame, hours: DataFrame | None, can_fail: bool) -> DataFrame:
+    if hours is not None:
+        spine = spine.join(hours.select("window_start"), "window_start", "left_semi")
+    j = spine.join(counts.withColumnRenamed(HOUR, "window_start"), "window_start", "left")
+    rows = F.coalesce(F.col("_rows"), F.lit(0))
+    broken = (F.coalesce(F.col("_broken"), F.lit(0)) > 0) if can_fail else F.lit(False)
+    return j.select(
+        F.lit(name).alias("table_name"), "window_start", "window_end",
+        F.when(broken, "failed").when(rows == 0, "empty").otherwise("ok").alias("status"),
+        F.when(broken, F.lit(0)).otherwise(rows).cast("long").alias("rows_written"),
+    )
+
+
 def ledger_rows(spark, rel: Relation, start, end, parent_counts: DataFrame | None, child_stats: DataFrame | None,
                 hours: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The run ledger for the hours of ``[start, end)`` of the tables that were copied."""
+    """The run ledger for the hours of ``[start, end)`` of the tables that were copied.
+
+    A child hour is ``failed`` when it holds a row breaking a required
+    column (then nothing of it was written), ``empty`` without rows, else ``ok``.
+    """
     spine = hour_spine(spark, start, end).select("window_start", "window_end")
-    out = []
+    hours = hours or {}
+    parts = []
     if child_stats is not None:
-        s = spine if not hours or rel.child.ledger_name not in hours else spine.join(
-            hours[rel.child.ledger_name].select("window_start"), "window_start", "left_semi")
-        j = s.join(child_stats.withColumnRenamed(HOUR, "window_start"), "window_start", "left")
-        rows = F.coalesce(F.col("_rows"), F.lit(0))
-        broken = F.coalesce(F.col("_broken"), F.lit(0)) > 0
-        out.append(j.select(
-            F.lit(rel.child.ledger_name).alias("table_name"), "window_start", "window_end",
-            F.when(broken, "failed").when(rows == 0, "empty").otherwise("ok").alias("status"),
-            F.when(broken, F.lit(0)).otherwise(rows).cast("long").alias("rows_written"),
-        ))
+        parts.append(_ledger_part(spine, rel.child.ledger_name, child_stats, hours.get(rel.child.ledger_name), True))
     if parent_counts is not None:
-        s = spine if not hours or rel.parent.ledger_name not in hours else spine.join(
-            hours[rel.parent.ledger_name].select("window_start"), "window_start", "left_semi")
-        j = s.join(parent_counts.withColumnRenamed(HOUR, "window_start"), "window_start", "left")
-        rows = F.coalesce(F.col("_rows"), F.lit(0))
-        out.append(j.select(
-            F.lit(rel.parent.ledger_name).alias("table_name"), "window_start", "window_end",
-            F.when(rows == 0, "empty").otherwise("ok").alias("status"),
-            rows.cast("long").alias("rows_written"),
-        ))
-    result = out[0]
-    for more in out[1:]:
+        parts.append(_ledger_part(spine, rel.parent.ledger_name, parent_counts, hours.get(rel.parent.ledger_name), False))
+    result = parts[0]
+    for more in parts[1:]:
         result = result.unionByName(more)
     return result
 
@@ -162,8 +170,7 @@ def backfill(parents: DataFrame, children: DataFrame, rel: Relation, start, end,
         failed = child_stats.where(F.col("_broken") > 0).select(HOUR)
         write_children(tagged, rel, targets.children, zone, failed_hours=failed)
     if copy_parents:
-        p, _ = family_rows(parents, children, rel, start, end, hours.get(rel.parent.ledger_name))
-        p = staged(p)
+        p = staged(window_parents(parents, rel, start, end, hours.get(rel.parent.ledger_name)))
         write_parents(p.drop(HOUR), rel, targets.parents, round_doubles, zone)
         parent_counts = p.groupBy(HOUR).agg(F.count(F.lit(1)).cast("long").alias("_rows"))
     ledger = staged(ledger_rows(spark, rel, start, end, parent_counts, child_stats, hours))
@@ -174,7 +181,3 @@ def backfill(parents: DataFrame, children: DataFrame, rel: Relation, start, end,
         if failed_n:
             raise BackfillFailed(ledger, failed_n)
     return ledger
-
-
-def day_after(d) -> dt.datetime:
-    return dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1)
