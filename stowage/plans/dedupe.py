@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from stowage.functions.times import instant_to_local
 from stowage.session import staged
-from stowage.sources.archive import overwrite_table
+from stowage.sources.archive import empty_partitions
 from stowage.spec import ARCHIVE_DATE, LOCAL_ZONE, TableSpec
 
 
@@ -46,9 +46,8 @@ def dedupe_archive(archive: DataFrame, source: DataFrame, spec: TableSpec, targe
 
     Only partitions holding a copy of a repeated key are read and rewritten
     (dynamic partition overwrite); all copies of such a key lie in those
-    partitions, so choosing among them needs nothing else. Should a partition
-    end up empty, which a dynamic overwrite cannot express, the whole table
-    is rewritten instead.
+    partitions, so choosing among them needs nothing else. A partition left
+    without rows is replaced by an empty one.
     """
     key = spec.archive_name(spec.key)
     repeated = archive.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
@@ -61,7 +60,5 @@ def dedupe_archive(archive: DataFrame, source: DataFrame, spec: TableSpec, targe
         in_touched = in_touched | F.col(ARCHIVE_DATE).isNull()
     rebuilt = staged(dedupe(archive.where(in_touched), source, spec, zone))
     kept_dates = {r[0] for r in rebuilt.select(ARCHIVE_DATE).distinct().collect()}
-    if any(d not in kept_dates for d in dates):
-        overwrite_table(dedupe(archive, source, spec, zone), target, ARCHIVE_DATE)
-        return
     rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ARCHIVE_DATE).parquet(target)
+    empty_partitions(archive.sparkSession, target, ARCHIVE_DATE, [d for d in dates if d not in kept_dates], archive.schema)

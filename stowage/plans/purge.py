@@ -2,8 +2,9 @@
 
 The key set is fixed once (staged), so both deletes act on the same
 parents even if the source changes or an executor is lost in between. The
-child table is rewritten first, then the parent table; orphans, children of
-other parents and parents without a creation time are never touched. Each
+children are deleted first, then the parents; orphans, children of other
+parents and parents without a creation time are never touched. On a
+day-partitioned store only the days holding deleted rows are rewritten. Each
 run returns one row per deleted row: ``table, key, workflow_id``.
 
 Options beyond a plain range:
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.times import aged_window, midnight, wall_time
-from stowage.operators.selection import drop_children_of, in_range, keep_children_of
+from stowage.operators.selection import in_range, keep_children_of
 from stowage.session import staged
 from stowage.sources.store import ParquetStore
 from stowage.spec import Relation
@@ -81,8 +82,8 @@ def purge(store: ParquetStore, rel: Relation, keys: DataFrame, dry_run: bool = F
     fixed = staged(keys.select(rel.parent.key).distinct())
     deleted = staged(doomed_rows(parents, children, fixed, rel))
     if not dry_run:
-        store.rewrite(rel.child.name, drop_children_of(children, fixed, rel))
-        store.rewrite(rel.parent.name, parents.join(fixed, rel.parent.key, "left_anti"))
+        store.delete_matching(rel.child.name, rel.foreign_key, fixed)
+        store.delete_matching(rel.parent.name, rel.parent.key, fixed)
     return deleted
 
 

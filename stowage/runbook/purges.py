@@ -1,23 +1,30 @@
 """Purges of the source: ranges, the retention day, missed days and archived families.
 
 Each job purges a working copy of the two source tables made for the run
-(the operational tables themselves are not touched here), deletes children
-before parents and returns one row per deleted row: ``table, key, workflow_id``.
+(the operational tables themselves are not touched here; against the
+database, :func:`stowage.plans.purge.purge_jdbc` deletes in one
+transaction), deletes children before parents and returns one row per
+deleted row: ``table, key, workflow_id``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowage.operators.selection import drop_children_of, window_keys
+from stowage.operators.selection import window_keys
 from stowage.plans.purge import aged_keys, archived_families, expired_before, keys_in_range, purge
 from stowage.runbook.common import D, T, scratch, table
 from stowage.sources.store import ParquetStore
 from stowage.spec import FAMILY
 
 
+# The working copy is partitioned by each table's local creation day, so a
+# purge rewrites only the days holding deleted parents and children.
+_BY_DAY = {"workflow": "create_time", "task_result": "create_time"}
+
+
 def _store(spark: SparkSession, tables_dir: str, label: str) -> ParquetStore:
-    return ParquetStore.copy_of(spark, tables_dir, ["workflow", "task_result"], scratch(spark, label))
+    return ParquetStore.copy_of(spark, tables_dir, ["workflow", "task_result"], scratch(spark, label), _BY_DAY)
 
 
 def purge_range(spark: SparkSession, tables_dir: str, start=T(2023, 11, 1), end=T(2023, 11, 3, 7, 30)) -> DataFrame:
@@ -89,7 +96,7 @@ def delete_by_keys(spark: SparkSession, tables_dir: str, start=D(2023, 11, 1), e
     """Delete children whose parent key is in a key set; returns the rewritten child table."""
     store = _store(spark, tables_dir, "delete_by_keys")
     keys = window_keys(store.read("workflow"), FAMILY, start, end, with_time=False)
-    store.rewrite("task_result", drop_children_of(store.read("task_result"), keys, FAMILY))
+    store.delete_matching("task_result", FAMILY.foreign_key, keys)
     return store.read("task_result")
 
 

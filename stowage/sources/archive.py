@@ -168,8 +168,7 @@ def upsert_by_key(
     batch row. A key's new row may land in another partition than its old
     copy, so the partitions rebuilt are those of the batch plus those that
     hold a batch key today (found on the key and partition columns only).
-    If a rebuilt partition would end empty, the whole table is rewritten,
-    since a dynamic overwrite cannot remove a partition.
+    A rebuilt partition left without rows is replaced by an empty one.
     """
     spark = batch.sparkSession
     cols = [f.name for f in schema.fields]
@@ -186,11 +185,8 @@ def upsert_by_key(
     kept = existing.where(_partition_filter(partition_col, dates)).join(keys, key, "left_anti")
     rebuilt = staged(kept.unionByName(new))
     present = {r[0] for r in rebuilt.select(partition_col).distinct().collect()}
-    if any(d not in present for d in dates):
-        whole = staged(existing.join(keys, key, "left_anti").unionByName(new))
-        _write(whole, target, "overwrite", partition_col)
-        return
     _write(rebuilt, target, "overwrite", partition_col, dynamic=True)
+    empty_partitions(spark, target, partition_col, [d for d in dates if d not in present], schema)
 
 
 def merge_into_table(updates: DataFrame, table_name: str, key: str, order_col: str) -> None:
@@ -242,3 +238,28 @@ def read_latest(df: DataFrame, key: str, order_col: str) -> DataFrame:
 def compact_latest(df: DataFrame, target: str, key: str, order_col: str, bucket_col: str) -> None:
     """Rewrite a merge-on-read table (read as ``df`` from ``target``) as one row per key."""
     overwrite_table(latest_per_key(df, key, order_col).repartition(bucket_col), target, bucket_col)
+
+
+# Characters Spark escapes (as %XX) in partition folder names, and the folder of NULL values.
+_ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x01, 0x20)} | {chr(0x7F)}
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(column: str, value) -> str:
+    """The folder name Spark gives the partition ``column=value``."""
+    if value is None:
+        return f"{column}={NULL_PARTITION}"
+    text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+    return f"{column}=" + "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in text)
+
+
+def empty_partitions(spark, target: str, partition_col: str, values: list, schema: T.StructType) -> None:
+    """Replace the given partitions of ``target`` by empty ones (a schema-only file each).
+
+    A dynamic partition overwrite only replaces partitions that receive rows;
+    this is how a rewrite expresses a partition that lost all of them.
+    """
+    data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
+    empty = spark.createDataFrame([], data_schema)
+    for value in values:
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_folder(partition_col, value)}")

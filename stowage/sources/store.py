@@ -3,36 +3,90 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowage.sources.archive import overwrite_table
-from stowage.sources.tables import read_table, table_path
+from stowage.session import staged
+from stowage.sources.archive import empty_partitions, overwrite_table
+from stowage.sources.tables import _DECLARED, read_table, table_path
+
+# Partition column of a day-partitioned store table: the wall-clock date of its time column.
+DAY = "_day"
 
 
 class ParquetStore:
-    """Tables ``<root>/<name>.parquet`` that can be read and rewritten whole.
+    """Tables ``<root>/<name>.parquet`` that can be read, rewritten and deleted from.
 
-    A rewrite is staged in the checkpoint folder first, so the new content
-    may be computed from the table it replaces.
+    Tables named in ``partitioned`` (name -> time column) are stored
+    partitioned by the wall-clock date of that column, so a delete rewrites
+    only the days holding deleted rows. Every rewrite is staged in the
+    checkpoint folder first, so the new content may be computed from the
+    table it replaces.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partitioned: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partitioned = dict(partitioned or {})
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
+    def _stored(self, name: str) -> DataFrame:
+        schema = _DECLARED.get(name)
+        if name in self.partitioned and schema is not None:
+            schema = T.StructType(schema.fields + [T.StructField(DAY, T.DateType(), True)])
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(name))
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        return read_table(self.spark, self.root, name, schema)
+        if name not in self.partitioned:
+            return read_table(self.spark, self.root, name, schema)
+        return self._stored(name).drop(DAY)
 
     def rewrite(self, name: str, df: DataFrame) -> None:
-        overwrite_table(df, self.path(name))
+        """Replace a whole table by ``df`` (which may be computed from it)."""
+        if name in self.partitioned:
+            df = df.withColumn(DAY, F.to_date(F.col(self.partitioned[name])))
+            overwrite_table(df, self.path(name), DAY)
+        else:
+            overwrite_table(df, self.path(name))
+
+    def delete_matching(self, name: str, column: str, keys: DataFrame) -> None:
+        """Delete the rows whose ``column`` equals a value of ``keys`` (one column; NULLs never match).
+
+        On a day-partitioned table only the days holding such rows are read
+        and rewritten (dynamic partition overwrite); a day that loses all its
+        rows is replaced by an empty partition.
+        """
+        keyset = keys.select(F.col(keys.columns[0]).alias(column))
+        if name not in self.partitioned:
+            self.rewrite(name, self.read(name).join(keyset, column, "left_anti"))
+            return
+        stored = self._stored(name)
+        days = [r[0] for r in stored.join(keyset, column, "left_semi").select(DAY).distinct().collect()]
+        if not days:
+            return
+        present = [d for d in days if d is not None]
+        touched = F.col(DAY).isin(present) if present else F.lit(False)
+        if len(present) < len(days):
+            touched = touched | F.col(DAY).isNull()
+        survivors = staged(stored.where(touched).join(keyset, column, "left_anti").select(*stored.columns))
+        kept = {r[0] for r in survivors.select(DAY).distinct().collect()}
+        (survivors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(DAY).parquet(self.path(name)))
+        empty_partitions(self.spark, self.path(name), DAY, [d for d in days if d not in kept], stored.schema)
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, tables_dir: str, names: list[str], root: str) -> "ParquetStore":
+    def copy_of(cls, spark: SparkSession, tables_dir: str, names: list[str], root: str,
+                partitioned: dict[str, str] | None = None) -> "ParquetStore":
         """A working copy of some tables of ``tables_dir`` under a new folder ``root``."""
-        store = cls(spark, root)
+        store = cls(spark, root, partitioned)
         for name in names:
-            read_table(spark, tables_dir, name).write.mode("errorifexists").parquet(store.path(name))
+            df = read_table(spark, tables_dir, name)
+            if name in store.partitioned:
+                df.withColumn(DAY, F.to_date(F.col(store.partitioned[name]))).write.mode("errorifexists").partitionBy(
+                    DAY).parquet(store.path(name))
+            else:
+                df.write.mode("errorifexists").parquet(store.path(name))
         return store

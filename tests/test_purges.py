@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from stowage.plans.purge import keys_in_range, purge
@@ -26,8 +28,10 @@ def test_matches_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), duck(sf01), sql)
 
 
-def test_survivors_plus_deleted_equal_input(spark, sf01, tmp_path):
-    store = ParquetStore.copy_of(spark, sf01, ["workflow", "task_result"], str(tmp_path / "store"))
+@pytest.mark.parametrize("by_day", [None, {"workflow": "create_time", "task_result": "create_time"}])
+def test_survivors_plus_deleted_equal_input(spark, sf01, tmp_path, by_day):
+    store = ParquetStore.copy_of(spark, sf01, ["workflow", "task_result"], str(tmp_path / "store"), by_day)
+    before_files = _files(tmp_path / "store")
     deleted = purge(store, FAMILY, keys_in_range(store.read("workflow"), FAMILY, T(2023, 11, 1), T(2023, 11, 3, 7, 30)))
     n_deleted = {r["table"]: r["count"] for r in deleted.groupBy("table").count().collect()}
     for name, key in (("task_result", "id"), ("workflow", "workflow_id")):
@@ -37,6 +41,18 @@ def test_survivors_plus_deleted_equal_input(spark, sf01, tmp_path):
         gone = deleted.where(deleted["table"] == name).select("key")
         assert after.join(gone, after[key] == gone["key"], "inner").count() == 0
         assert before.join(gone, before[key] == gone["key"], "left_anti").exceptAll(after).count() == 0
+    if by_day:
+        after_files = _files(tmp_path / "store")
+        kept = {d for d, names in before_files.items() if after_files.get(d) == names}
+        assert any("2023-12-1" in d for d in kept), "days without deleted rows keep their files"
+
+
+def _files(root):
+    out = {}
+    for dirpath, _, names in os.walk(root):
+        if "_day=" in dirpath:
+            out[dirpath] = sorted(n for n in names if n.endswith(".parquet"))
+    return out
 
 
 def test_dry_run_changes_nothing(spark, sf01):

@@ -52,3 +52,15 @@ def test_jdbc_statements():
     assert "TIMESTAMP_NTZ" in _custom_schema(RESULT_SCHEMA)
     q = window_join_query(FAMILY, "workflow", "result")
     assert 'ON c."workflow_id_id" = p."workflow_id"' in q and 'p."create_time" AS "parent_time"' in q
+
+
+def test_partition_folder_names_follow_spark(spark, tmp_path):
+    from stowage.sources.archive import partition_folder
+
+    assert partition_folder("archive_date", D1) == "archive_date=2023-12-05"
+    assert partition_folder("b", None) == "b=__HIVE_DEFAULT_PARTITION__"
+    df = spark.createDataFrame([("x", "a/b:c")], "v string, p string")
+    df.write.partitionBy("p").parquet(str(tmp_path / "t"))
+    import os
+
+    assert partition_folder("p", "a/b:c") in os.listdir(tmp_path / "t")
