@@ -150,14 +150,13 @@ def archive_aged_day(spark: SparkSession, tables_dir: str, as_of=D(2024, 1, 5),
                      start=None, end=None) -> DataFrame:
     """Archive the parents that just turned ``age_days`` old with their children; ttl rounded to int.
 
-    Run twice here, as the hourly schedule would: each row still lands once.
-    Returns both archives read back, tagged ``child`` or ``parent``.
+    Both archives are written by key, so the hourly schedule rerunning it on
+    the same day lands each row once. Returns both archives read back,
+    tagged ``child`` or ``parent``.
     """
     lo, hi = archive_window(as_of, age_days, start, end)
     targets = _targets(spark, "archive_aged_day")
-    parents, children = table(spark, tables_dir, "workflow"), table(spark, tables_dir, "task_result")
-    for _ in range(2):
-        archive_family(parents, children, FAMILY, lo, hi, targets)
+    archive_family(table(spark, tables_dir, "workflow"), table(spark, tables_dir, "task_result"), FAMILY, lo, hi, targets)
     return _kinds(spark, targets)
 
 

@@ -118,3 +118,22 @@ def copies_dedupe(spark, folder):
     from stowage.runbook.reconcile import dedupe_archive
 
     return dedupe_archive(spark, folder)
+
+
+def test_aged_archive_rerun_lands_once(spark, sf01, tmp_path):
+    from stowage.functions.times import aged_window
+    from stowage.plans.archive import archive_family
+
+    targets = Targets(str(tmp_path / "c"), str(tmp_path / "p"))
+    lo, hi = aged_window(D(2024, 1, 5), 30)
+    parents, children = table(spark, sf01, "workflow"), table(spark, sf01, "task_result")
+    archive_family(parents, children, FAMILY, lo, hi, targets)
+    first_c = read_partitioned(spark, targets.children, child_schema(FAMILY)).count()
+    first_p = read_partitioned(spark, targets.parents, parent_schema(FAMILY, True)).count()
+    for _ in range(2):
+        archive_family(parents, children, FAMILY, lo, hi, targets)
+    kids = read_partitioned(spark, targets.children, child_schema(FAMILY))
+    pars = read_partitioned(spark, targets.parents, parent_schema(FAMILY, True))
+    assert (kids.count(), pars.count()) == (first_c, first_p)
+    assert kids.select("id").distinct().count() == first_c
+    assert dict(pars.dtypes)["upload_ttl"] == "int"
