@@ -14,6 +14,8 @@ of a rewrite disagree.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -244,6 +246,9 @@ def compact_latest(df: DataFrame, target: str, key: str, order_col: str, bucket_
 _ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x01, 0x20)} | {chr(0x7F)}
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Empty-partition writes submitted at once.
+_EMPTY_WRITERS = 16
+
 
 def partition_folder(column: str, value) -> str:
     """The folder name Spark gives the partition ``column=value``."""
@@ -259,7 +264,14 @@ def empty_partitions(spark, target: str, partition_col: str, values: list, schem
     A dynamic partition overwrite only replaces partitions that receive rows;
     this is how a rewrite expresses a partition that lost all of them.
     """
+    if not values:
+        return
     data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
-    empty = spark.createDataFrame([], data_schema)
-    for value in values:
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_folder(partition_col, value)}")
+    empty = spark.createDataFrame([], data_schema).coalesce(1)
+
+    def write_one(value) -> None:
+        empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_folder(partition_col, value)}")
+
+    # Each write is a tiny job dominated by scheduling; submit them together.
+    with ThreadPoolExecutor(max_workers=min(_EMPTY_WRITERS, len(values))) as pool:
+        list(pool.map(write_one, values))
