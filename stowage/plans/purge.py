@@ -14,6 +14,10 @@ Options beyond a plain range:
   are present in the archives;
 * :func:`aged_keys` / :func:`expired_before`: the retention day, or every
   day before the horizon that earlier purges missed.
+
+Children whose parent is gone (or never named one) are outside every
+cascading purge; :func:`archived_orphans` and :func:`purge_children` delete
+those, by child key, once the child archive holds them.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.times import aged_window, midnight, wall_time
-from stowage.operators.selection import in_range, keep_children_of
+from stowage.operators.selection import in_range, keep_children_of, orphans
 from stowage.session import staged
 from stowage.sources.store import ParquetStore
 from stowage.spec import Relation
@@ -59,6 +63,29 @@ def archived_families(candidates: DataFrame, children: DataFrame, parent_archive
     return in_parent_archive.join(unarchived, pk, "left_anti")
 
 
+def archived_orphans(children: DataFrame, parents: DataFrame, child_archive: DataFrame, rel: Relation) -> DataFrame:
+    """Keys of children whose parent is missing or NULL and whose row is stored in the child archive."""
+    ck = rel.child.key
+    lost = orphans(children.select(ck, rel.foreign_key), parents, rel).select(ck)
+    return lost.join(child_archive.select(ck), ck, "left_semi")
+
+
+def purge_children(store: ParquetStore, rel: Relation, child_keys: DataFrame, dry_run: bool = False) -> DataFrame:
+    """Delete the children ``child_keys`` (by child key) from ``store``; parents are not touched.
+
+    Returns the staged deleted rows ``table, key, workflow_id`` (what would
+    be deleted, with ``dry_run``).
+    """
+    ck = rel.child.key
+    fixed = staged(child_keys.select(ck).distinct())
+    deleted = staged(store.read(rel.child.name).join(fixed, ck, "left_semi").select(
+        F.lit(rel.child.name).alias("table"), F.col(ck).alias("key"), F.col(rel.foreign_key).alias("workflow_id"),
+    ))
+    if not dry_run:
+        store.delete_matching(rel.child.name, ck, fixed)
+    return deleted
+
+
 def doomed_rows(parents: DataFrame, children: DataFrame, keys: DataFrame, rel: Relation) -> DataFrame:
     """The rows a cascading delete of ``keys`` removes: ``table, key, workflow_id``."""
     kids = keep_children_of(children, keys, rel).select(

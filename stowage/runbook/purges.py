@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stowage.operators.selection import window_keys
-from stowage.plans.purge import aged_keys, archived_families, expired_before, keys_in_range, purge
+from stowage.plans.purge import (
+    aged_keys,
+    archived_families,
+    archived_orphans,
+    expired_before,
+    keys_in_range,
+    purge,
+    purge_children,
+)
 from stowage.runbook.common import D, T, scratch, table
 from stowage.sources.store import ParquetStore
 from stowage.spec import FAMILY
@@ -106,3 +114,22 @@ SELECT * FROM task_result t WHERE NOT EXISTS (
     AND w.create_time >= TIMESTAMP '2023-11-01 00:00:00' AND w.create_time < TIMESTAMP '2023-11-02 00:00:00'
 )
 """
+
+
+def purge_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete source children whose parent is missing (or NULL), once the child archive holds them.
+
+    No cascading purge reaches these rows: they name no parent created in
+    any window. Children not yet archived are kept for a later run.
+    """
+    store = _store(spark, tables_dir, "purge_orphans")
+    keys = archived_orphans(store.read("task_result"), store.read("workflow"),
+                            table(spark, tables_dir, "result_archive"), FAMILY)
+    return purge_children(store, FAMILY, keys)
+
+
+PURGE_ORPHANS_SQL = """
+SELECT 'task_result' AS "table", t.id AS key, t.workflow_id_id AS workflow_id FROM task_result t
+WHERE NOT EXISTS (SELECT 1 FROM workflow w WHERE w.workflow_id = t.workflow_id_id)
+  AND t.id IN (SELECT id FROM result_archive)
+"""

@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from stowage.plans.purge import keys_in_range, purge
+from stowage.plans.purge import archived_orphans, keys_in_range, purge, purge_children
 from stowage.runbook import purges as p
 from stowage.runbook.common import T, table
 from stowage.sources.store import ParquetStore
 from stowage.spec import FAMILY
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, data_root, duck
 
 CASES = [
     (p.purge_range, p.PURGE_RANGE_SQL),
@@ -20,6 +20,7 @@ CASES = [
     (p.purge_catch_up, p.PURGE_CATCH_UP_SQL),
     (p.purge_archived_only, p.PURGE_ARCHIVED_ONLY_SQL),
     (p.delete_by_keys, p.DELETE_BY_KEYS_SQL),
+    (p.purge_orphans, p.PURGE_ORPHANS_SQL),
 ]
 
 
@@ -59,3 +60,24 @@ def test_dry_run_changes_nothing(spark, sf01):
     before = table(spark, sf01, "workflow").count()
     p.purge_dry_run(spark, sf01).count()
     assert table(spark, sf01, "workflow").count() == before
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_orphan_purge_removes_only_archived_orphans(spark, tmp_path, folder):
+    tables = os.path.join(data_root(), folder)
+    store = ParquetStore.copy_of(spark, tables, ["workflow", "task_result"], str(tmp_path / "store"),
+                                 {"task_result": "create_time"})
+    archive_ids = {r[0] for r in table(spark, tables, "result_archive").select("id").collect()}
+    parent_ids = {r[0] for r in table(spark, tables, "workflow").select("workflow_id").collect()}
+    before = table(spark, tables, "task_result").collect()
+    expected_gone = [r for r in before if r["workflow_id_id"] not in parent_ids and r["id"] in archive_ids]
+
+    keys = archived_orphans(store.read("task_result"), store.read("workflow"),
+                            table(spark, tables, "result_archive"), FAMILY)
+    deleted = purge_children(store, FAMILY, keys).collect()
+
+    assert sorted(r["key"] for r in deleted) == sorted(r["id"] for r in expected_gone)
+    gone = {r["id"] for r in expected_gone}
+    after = sorted(tuple(r) for r in store.read("task_result").collect())
+    assert after == sorted(tuple(r) for r in before if r["id"] not in gone)
+    assert store.read("workflow").count() == len(parent_ids)
