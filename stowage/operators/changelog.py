@@ -66,10 +66,25 @@ def deleted_keys(changes: DataFrame, key: str, status_col: str) -> DataFrame:
     return last.join(image, key, "left")
 
 
+def arrival_order() -> F.Column:
+    """Arrival position of a stored change row: file landing time, file path, then row within the file.
+
+    A change log lands as a sequence of files, each written in order; the
+    row index restarts in every file, so it orders rows only together with
+    the file they came from.
+    """
+    return F.struct(
+        F.col("_metadata.file_modification_time").alias("landed"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+
+
 def replay_findings(changes: DataFrame, key: str, position_col: str) -> DataFrame:
     """Replayed and late change rows.
 
-    ``position_col`` is the arrival position. ``replayed``: a ``_seq`` stored
+    ``position_col`` is the arrival position (any orderable column, e.g.
+    :func:`arrival_order`). ``replayed``: a ``_seq`` stored
     more than once. ``late``: the first copy of a ``_seq`` arrives after a row
     of the same key with a higher ``_seq``. ``copies`` is the stored count.
     Output: ``_seq, finding, <key>, copies``.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.operators.changelog import (
+    arrival_order,
     deleted_keys,
     drop_deletes as without_deletes,
     kind_of,
@@ -139,9 +140,10 @@ FROM last l LEFT JOIN img i ON i.workflow_id = l.workflow_id WHERE l._op = '-D'
 def changelog_replay_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replayed change rows, and rows that arrived after a later change of their key.
 
-    Arrival order is the row order of the change-log file (its row index).
+    Arrival order is the order the log's files landed in, then the row order
+    within each file.
     """
-    changes = table(spark, tables_dir, CHANGES).select("*", F.col("_metadata.row_index").alias("_arrival"))
+    changes = table(spark, tables_dir, CHANGES).select("*", arrival_order().alias("_arrival"))
     return replay_findings(changes, WORKFLOW.key, "_arrival")
 
 

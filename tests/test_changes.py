@@ -32,6 +32,23 @@ def test_matches_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), con, sql)
 
 
+def test_replay_check_same_when_log_lands_in_many_files(spark, sf01, tmp_path):
+    from stowage.operators.changelog import arrival_order, replay_findings
+
+    changes = table(spark, sf01, "workflow_changes").select("*", F.col("_metadata.row_index").alias("_pos"))
+    n = changes.count()
+    cuts = [0, n // 3, n // 3 + 11, 2 * n // 3, n]
+    landing = tmp_path / "landing"
+    for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+        part = changes.where((F.col("_pos") >= lo) & (F.col("_pos") < hi)).drop("_pos")
+        part.coalesce(1).write.parquet(str(landing / f"batch={i:03d}"))
+    landed = spark.read.schema(CHANGE_SCHEMA).parquet(str(landing / "*")).select("*", arrival_order().alias("_arrival"))
+    split = replay_findings(landed, WORKFLOW.key, "_arrival")
+    whole = c.changelog_replay_check(spark, sf01)
+    assert split.count() == whole.count() > 0
+    assert split.exceptAll(whole).count() == 0
+
+
 def test_mirror_same_for_any_batch_split(spark, sf01, tmp_path):
     changes = table(spark, sf01, "workflow_changes").select("*", F.col("_metadata.row_index").alias("_pos"))
     landing = tmp_path / "landing"
