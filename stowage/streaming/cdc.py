@@ -27,11 +27,14 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stowage.operators.changelog import SEQ, after_images, latest_per_key
+from stowage.functions.times import hour_start
+from stowage.operators.changelog import INSERT, OP, SEQ, TS, UPDATE_AFTER, after_images, latest_per_key
 from stowage.operators.conform import archive_shape
+from stowage.operators.selection import bounded_broadcast
 from stowage.sources.archive import append_latest, compact_latest, merge_latest, read_latest
 from stowage.sources.tables import archive_schema_of, read_partitioned
 from stowage.spec import CHANGE_SCHEMA, LOCAL_ZONE, TableSpec
@@ -148,3 +151,32 @@ def read_keyed(spark: SparkSession, target: str, schema: T.StructType) -> DataFr
     return df.select(*[f.name for f in schema.fields])
 
 
+
+
+def mirror_lag(changes: DataFrame, mirror: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per wall-clock hour of commit time (``_ts``): logged changes the mirror reflects and those still pending.
+
+    Each change counts once, however often it was stored. An insert or
+    update-after image is ``applied`` when the mirror holds its key with a
+    ``_seq`` at least as high (that image or a later one), otherwise
+    ``pending``; delete and update-before rows are never applied by a
+    retaining mirror and count as ``skipped``.
+    Output: ``hour_start, hour_end, applied, pending, skipped``.
+    """
+    key = spec.key
+    # One row per _seq; partial aggregation absorbs replayed copies map-side.
+    logged = changes.groupBy(SEQ).agg(F.first(key).alias(key), F.first(OP).alias(OP), F.first(TS).alias(TS))
+    held, _ = bounded_broadcast(mirror.select(F.col(spec.archive_name(key)).alias(key), F.col(SEQ).alias("_held")))
+    rows = logged.join(held, key, "left")
+    applicable = F.col(OP).isin(INSERT, UPDATE_AFTER)
+    reflected = applicable & F.coalesce(F.col("_held") >= F.col(SEQ), F.lit(False))
+
+    def tally(cond: F.Column) -> F.Column:
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    per_hour = rows.groupBy(hour_start(TS).alias("hour_start")).agg(
+        tally(reflected).alias("applied"), tally(applicable & ~reflected).alias("pending"),
+        tally(~applicable).alias("skipped"),
+    )
+    return per_hour.select("hour_start", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
+                           "applied", "pending", "skipped")
