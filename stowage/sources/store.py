@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,11 +84,16 @@ class ParquetStore:
                 partitioned: dict[str, str] | None = None) -> "ParquetStore":
         """A working copy of some tables of ``tables_dir`` under a new folder ``root``."""
         store = cls(spark, root, partitioned)
-        for name in names:
+
+        def copy_one(name: str) -> None:
             df = read_table(spark, tables_dir, name)
             if name in store.partitioned:
                 df.withColumn(DAY, F.to_date(F.col(store.partitioned[name]))).write.mode("errorifexists").partitionBy(
                     DAY).parquet(store.path(name))
             else:
                 df.write.mode("errorifexists").parquet(store.path(name))
+
+        # The tables are independent: copy them as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            list(pool.map(copy_one, names))
         return store
