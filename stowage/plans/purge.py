@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from stowage.functions.times import aged_window, midnight, wall_time
 from stowage.operators.selection import in_range, keep_children_of, orphans
 from stowage.session import staged
+from stowage.sources.jdbc import delete_in_statement, execute_in_transaction, identifier_quoter
 from stowage.sources.store import ParquetStore
 from stowage.spec import Relation
 
@@ -123,25 +124,13 @@ def purge_jdbc(keys: DataFrame, rel: Relation, url: str, parent_table: str, chil
     statement each, children first, and commits both together. Returns
     ``(children deleted, parents deleted)``.
     """
+    spark = keys.sparkSession
     props = dict(properties or {})
     pk = rel.parent.key
     keys.select(pk).distinct().write.mode("overwrite").jdbc(url, stage_table, properties=props)
-    jvm = keys.sparkSession.sparkContext._jvm
-    jprops = jvm.java.util.Properties()
-    for k, v in props.items():
-        jprops.setProperty(k, str(v))
-    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
-    try:
-        conn.setAutoCommit(False)
-        stmt = conn.createStatement()
-        kids = stmt.executeUpdate(
-            f'DELETE FROM {child_table} WHERE "{rel.foreign_key}" IN (SELECT "{pk}" FROM {stage_table})')
-        pars = stmt.executeUpdate(
-            f'DELETE FROM {parent_table} WHERE "{pk}" IN (SELECT "{pk}" FROM {stage_table})')
-        conn.commit()
-        return int(kids), int(pars)
-    except Exception:
-        conn.rollback()
-        raise
-    finally:
-        conn.close()
+    quote = identifier_quoter(spark, url)
+    kids, pars = execute_in_transaction(spark, url, [
+        delete_in_statement(child_table, rel.foreign_key, stage_table, pk, quote),
+        delete_in_statement(parent_table, pk, stage_table, pk, quote),
+    ], props)
+    return kids, pars

@@ -7,7 +7,13 @@ import datetime as dt
 from pyspark.sql import types as T
 
 from stowage.sources.archive import insert_by_position, replace_rows, upsert_by_key
-from stowage.sources.jdbc import _custom_schema, window_join_query
+from stowage.sources.jdbc import (
+    _custom_schema,
+    delete_in_statement,
+    identifier_quoter,
+    window_join_query,
+    window_predicates,
+)
 from stowage.sources.tables import read_partitioned
 from stowage.spec import FAMILY, RESULT_SCHEMA
 
@@ -54,6 +60,20 @@ def test_jdbc_statements():
     assert 'ON c."workflow_id_id" = p."workflow_id"' in q and 'p."create_time" AS "parent_time"' in q
 
 
+def test_jdbc_statements_quote_as_the_database_does(spark):
+    import datetime as dt
+
+    mysql = identifier_quoter(spark, "jdbc:mysql://db.example:3306/jobs")
+    postgres = identifier_quoter(spark, "jdbc:postgresql://db.example:5432/jobs")
+    assert mysql("workflow_id") == "`workflow_id`" and postgres("workflow_id") == '"workflow_id"'
+    q = window_join_query(FAMILY, "workflow", "result", mysql)
+    assert "ON c.`workflow_id_id` = p.`workflow_id`" in q and "p.`create_time` AS `parent_time`" in q
+    (pred,) = window_predicates([(dt.datetime(2023, 12, 5), dt.datetime(2023, 12, 5, 1))], mysql)
+    assert pred == "`parent_time` >= TIMESTAMP '2023-12-05 00:00:00' AND `parent_time` < TIMESTAMP '2023-12-05 01:00:00'"
+    assert delete_in_statement("result", "workflow_id_id", "stage", "workflow_id", mysql) == (
+        "DELETE FROM result WHERE `workflow_id_id` IN (SELECT `workflow_id` FROM stage)")
+
+
 def test_partition_folder_names_follow_spark(spark, tmp_path):
     from stowage.sources.archive import partition_folder
 
