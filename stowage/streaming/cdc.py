@@ -83,8 +83,9 @@ def batch_applier(spec: TableSpec, target: str, buckets: int = 64, zone: str = L
     write = {"merge": merge_latest, "append": append_latest}[mode]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = mirror_rows(batch, spec, zone, round_doubles)
-        write(rows, target, spec.archive_name(spec.key), SEQ, schema, BUCKET, buckets)
+        # The writer reduces to the latest image per key itself, in one shuffle.
+        images = archive_shape(after_images(batch), spec, round_doubles=round_doubles, zone=zone, keep=(SEQ,))
+        write(images, target, spec.archive_name(spec.key), SEQ, schema, BUCKET, buckets)
 
     return apply
 
