@@ -81,3 +81,37 @@ def test_orphan_purge_removes_only_archived_orphans(spark, tmp_path, folder):
     after = sorted(tuple(r) for r in store.read("task_result").collect())
     assert after == sorted(tuple(r) for r in before if r["id"] not in gone)
     assert store.read("workflow").count() == len(parent_ids)
+
+
+def test_orphan_purge_on_hand_built_rows(spark, tmp_path):
+    import datetime as dt
+
+    from stowage.spec import RESULT_SCHEMA, WORKFLOW_SCHEMA
+
+    t = dt.datetime(2023, 12, 5, 10)
+
+    def child(cid, parent, day_offset=0):
+        return (cid, None, None, None, None, t + dt.timedelta(days=day_offset), None, parent, None, None, None)
+
+    parent = tuple(["p1"] + [None] * 8 + [None, t, None] + [None] * 10)
+    children = [
+        child("a", "p1"),                    # has a parent: kept
+        child("b", "gone"),                  # orphan, archived twice: deleted
+        child("c", "gone", day_offset=1),    # orphan on another day, archived: deleted
+        child("d", None),                    # NULL parent key, archived: deleted
+        child("e", "gone"),                  # orphan not archived yet: kept
+        child("f", "P1"),                    # keys match exactly, case included: orphan, archived: deleted
+    ]
+    src = tmp_path / "src"
+    spark.createDataFrame([parent], WORKFLOW_SCHEMA).write.parquet(str(src / "workflow.parquet"))
+    spark.createDataFrame(children, RESULT_SCHEMA).write.parquet(str(src / "task_result.parquet"))
+    archive = spark.createDataFrame([("b",), ("b",), ("c",), ("d",), ("f",), ("a",)], "id string")
+
+    store = ParquetStore.copy_of(spark, str(src), ["workflow", "task_result"], str(tmp_path / "store"),
+                                 {"task_result": "create_time"})
+    keys = archived_orphans(store.read("task_result"), store.read("workflow"), archive, FAMILY)
+    deleted = sorted((r["key"], r["workflow_id"]) for r in purge_children(store, FAMILY, keys).collect())
+
+    assert deleted == [("b", "gone"), ("c", "gone"), ("d", None), ("f", "P1")]
+    assert sorted(r["id"] for r in store.read("task_result").collect()) == ["a", "e"]
+    assert [r["workflow_id"] for r in store.read("workflow").collect()] == ["p1"]
