@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.functions.times import instant_to_local
+from stowage.operators.selection import bounded_broadcast
 from stowage.session import staged
 from stowage.sources.archive import empty_partitions
 from stowage.spec import ARCHIVE_DATE, LOCAL_ZONE, TableSpec
@@ -50,8 +51,9 @@ def dedupe_archive(archive: DataFrame, source: DataFrame, spec: TableSpec, targe
     without rows is replaced by an empty one.
     """
     key = spec.archive_name(spec.key)
-    repeated = archive.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-    dates = [r[0] for r in archive.join(repeated.select(key), key, "left_semi").select(ARCHIVE_DATE).distinct().collect()]
+    repeated = staged(archive.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(key))
+    repeated_keys, _ = bounded_broadcast(repeated)
+    dates = [r[0] for r in archive.join(repeated_keys, key, "left_semi").select(ARCHIVE_DATE).distinct().collect()]
     if not dates:
         return
     present = [d for d in dates if d is not None]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowage.operators.selection import bounded_broadcast
 from stowage.session import staged
 from stowage.sources.tables import read_partitioned
 from stowage.spec import ARCHIVE_DATE
@@ -94,9 +95,8 @@ def replace_rows(
     if existing is None:
         _write(new, target, "append", partition_col)
         return new
-    kept = existing.where(_partition_filter(partition_col, dates)).join(
-        new.select(key).distinct(), key, "left_anti"
-    )
+    batch_keys, _ = bounded_broadcast(new.select(key).distinct())
+    kept = existing.where(_partition_filter(partition_col, dates)).join(batch_keys, key, "left_anti")
     rebuilt = staged(kept.unionByName(new))
     _write(rebuilt, target, "overwrite", partition_col, dynamic=True)
     return new
@@ -179,7 +179,7 @@ def upsert_by_key(
     if existing is None:
         _write(new, target, "append", partition_col)
         return
-    keys = new.select(key)
+    keys, _ = bounded_broadcast(new.select(key))
     holding = existing.select(key, partition_col).join(keys, key, "left_semi").select(partition_col)
     dates = [r[0] for r in new.select(partition_col).union(holding).distinct().collect()]
     if not dates:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowage.operators.selection import bounded_broadcast
 from stowage.session import staged
 from stowage.sources.archive import empty_partitions, overwrite_table
 from stowage.sources.tables import _DECLARED, read_table, table_path
@@ -61,12 +62,12 @@ class ParquetStore:
         and rewritten (dynamic partition overwrite); a day that loses all its
         rows is replaced by an empty partition.
         """
-        keyset = keys.select(F.col(keys.columns[0]).alias(column))
+        keyset = self._keyset(keys, column)
         if name not in self.partitioned:
             self.rewrite(name, self.read(name).join(keyset, column, "left_anti"))
             return
         stored = self._stored(name)
-        days = [r[0] for r in stored.join(keyset, column, "left_semi").select(DAY).distinct().collect()]
+        days = [r[0] for r in self._days_holding(name, column, keyset).collect()]
         if not days:
             return
         present = [d for d in days if d is not None]
@@ -79,6 +80,19 @@ class ParquetStore:
          .partitionBy(DAY).parquet(self.path(name)))
         empty_partitions(self.spark, self.path(name), DAY, [d for d in days if d not in kept], stored.schema)
 
+    @staticmethod
+    def _keyset(keys: DataFrame, column: str) -> DataFrame:
+        # Broadcast under an exact size bound, so the stored rows are filtered in place, not shuffled.
+        keyset, _ = bounded_broadcast(keys.select(F.col(keys.columns[0]).alias(column)))
+        return keyset
+
+    def days_holding(self, name: str, column: str, keys: DataFrame) -> DataFrame:
+        """The partition days of a day-partitioned table holding a row whose ``column`` is in ``keys`` (one column)."""
+        return self._days_holding(name, column, self._keyset(keys, column))
+
+    def _days_holding(self, name: str, column: str, keyset: DataFrame) -> DataFrame:
+        return self._stored(name).join(keyset, column, "left_semi").select(DAY).distinct()
+
     @classmethod
     def copy_of(cls, spark: SparkSession, tables_dir: str, names: list[str], root: str,
                 partitioned: dict[str, str] | None = None) -> "ParquetStore":

@@ -115,3 +115,13 @@ def test_orphan_purge_on_hand_built_rows(spark, tmp_path):
     assert deleted == [("b", "gone"), ("c", "gone"), ("d", None), ("f", "P1")]
     assert sorted(r["id"] for r in store.read("task_result").collect()) == ["a", "e"]
     assert [r["workflow_id"] for r in store.read("workflow").collect()] == ["p1"]
+
+
+def test_finding_touched_days_filters_the_store_in_place(spark, sf01, tmp_path):
+    store = ParquetStore.copy_of(spark, sf01, ["workflow", "task_result"], str(tmp_path / "store"),
+                                 {"task_result": "create_time"})
+    keys = keys_in_range(store.read("workflow"), FAMILY, T(2023, 11, 1), T(2023, 11, 3, 7, 30))
+    days = store.days_holding("task_result", FAMILY.foreign_key, keys)
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert days.count() > 0
