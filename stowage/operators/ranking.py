@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowage.operators.selection import bounded_broadcast
 from stowage.session import staged
 
 _PART = "_rank_part"
@@ -42,15 +43,17 @@ def rank_within(df: DataFrame, order_col: str | list[str], group_cols: tuple[str
         F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_first")
     )
     earlier = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = _null_safe_join(numbered, stats, groups) if groups else numbered.join(stats.drop("_n"), _PART, "inner")
+    stats = staged(stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
+    # The offsets meet the rows where they lie: broadcast (size checked), never a shuffle of all rows.
+    stats, _ = bounded_broadcast(stats)
+    joined = _null_safe_join(numbered, stats, groups) if groups else numbered.join(stats, _PART, "inner")
     return joined.withColumn(
         rank_col, (F.col("_before") + (F.col(_POS) - F.col("_first")) + F.lit(1)).cast("long")
     ).drop(_PART, _POS, "_first", "_before")
 
 
 def _null_safe_join(numbered: DataFrame, stats: DataFrame, groups: list[str]) -> DataFrame:
-    s = stats.drop("_n").select(
+    s = stats.select(
         F.col(_PART).alias("_s_part"), *[F.col(g).alias(f"_s_{g}") for g in groups], "_first", "_before"
     )
     cond = F.col(_PART) == F.col("_s_part")
@@ -66,7 +69,9 @@ def min_before(df: DataFrame, value_col: str, order_col: str, group_cols: tuple[
     "Earlier" follows ``order_col`` (descending if asked). Like
     :func:`rank_within`, a large group is spread over range partitions: each
     task takes a running minimum over its own slice, and a small per-task
-    table carries the minimum of all earlier slices of the group.
+    table carries the minimum of all earlier slices of the group. The running
+    minimum is a window clustered on (slice, group): one shuffle hashed on the
+    slice as well, so a hot group stays spread over many tasks.
     """
     spark = df.sparkSession
     groups = list(group_cols)
@@ -78,6 +83,7 @@ def min_before(df: DataFrame, value_col: str, order_col: str, group_cols: tuple[
     with_local = sliced.withColumn("_local_min", F.min(value_col).over(local))
     stats = sliced.groupBy(_PART, *groups).agg(F.min(value_col).alias("_slice_min"))
     earlier = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_carry", F.min("_slice_min").over(earlier)).drop("_slice_min")
+    stats = staged(stats.withColumn("_carry", F.min("_slice_min").over(earlier)).drop("_slice_min"))
+    stats, _ = bounded_broadcast(stats)
     joined = with_local.join(stats, [_PART, *groups], "inner")
     return joined.withColumn(out_col, F.least(F.col("_local_min"), F.col("_carry"))).drop(_PART, "_local_min", "_carry")

@@ -196,3 +196,12 @@ def test_merge_is_the_same_for_any_split_order_and_replay(spark, tmp_path_factor
     got = {(r.workflow_id, r._seq, r.workflow_status) for r in stored.collect()} if stored is not None else set()
     want = {(r.workflow_id, r._seq, r.workflow_status) for r in latest_images(log, "workflow_id").collect()}
     assert got == want
+
+
+def test_ranking_offsets_are_broadcast_not_shuffled_with_the_rows(spark):
+    df = spark.range(0, 5000).select((F.col("id") % 3).alias("g"), F.col("id").alias("o"))
+    ranked = rank_within(df, "o", ["g"])
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    got = {(r.g, r.o): r["rank"] for r in ranked.collect()}
+    assert all(got[(g, o)] == o // 3 + 1 for g, o in got)
