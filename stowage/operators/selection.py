@@ -119,7 +119,8 @@ def orphans(children: DataFrame, parents: DataFrame, rel: Relation) -> DataFrame
 
 def childless(parents: DataFrame, children: DataFrame, rel: Relation) -> DataFrame:
     """Parents no child points to."""
-    refs = children.select(F.col(rel.foreign_key).alias(rel.parent.key)).where(F.col(rel.parent.key).isNotNull())
+    # distinct() reduces each task's references map-side, so a hot parent is one row per task before the shuffle.
+    refs = children.select(F.col(rel.foreign_key).alias(rel.parent.key)).where(F.col(rel.parent.key).isNotNull()).distinct()
     return parents.join(refs, rel.parent.key, "left_anti").select(*parents.columns)
 
 

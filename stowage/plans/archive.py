@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.times import aged_window, midnight
 from stowage.plans.backfill import HOUR, Targets, child_hour_stats, family_rows, write_children, write_parents
+from stowage.operators.selection import bounded_broadcast
 from stowage.session import staged
 from stowage.spec import ARCHIVE_DATE, LOCAL_ZONE, Relation
 
@@ -39,8 +40,10 @@ def archive_family(parents: DataFrame, children: DataFrame, rel: Relation, start
     """
     p, c = family_rows(parents, children, rel, start, end)
     if days is not None:
-        p = p.join(days.select(F.col(ARCHIVE_DATE).alias("_day")), F.to_date(F.col(rel.parent.time_col)) == F.col("_day"), "left_semi")
-        c = c.join(days.select(F.col(ARCHIVE_DATE).alias("_day")), F.to_date(F.col("_parent_time")) == F.col("_day"), "left_semi")
+        # One row per day: filter both sides in place rather than shuffle them.
+        day_set, _ = bounded_broadcast(days.select(F.col(ARCHIVE_DATE).alias("_day")))
+        p = p.join(day_set, F.to_date(F.col(rel.parent.time_col)) == F.col("_day"), "left_semi")
+        c = c.join(day_set, F.to_date(F.col("_parent_time")) == F.col("_day"), "left_semi")
     stats = staged(child_hour_stats(c, rel))
     failed = stats.where(F.col("_broken") > 0).select(HOUR)
     written_children = write_children(c, rel, targets.children, zone, failed_hours=failed)

@@ -63,7 +63,8 @@ def window_parents(parents: DataFrame, rel: Relation, start, end, hours: DataFra
     """Parents created in ``[start, end)`` with their local hour; ``hours`` (``window_start`` values) restricts them."""
     p = in_range(parents, rel.parent.time_col, start, end).withColumn(HOUR, hour_start(rel.parent.time_col))
     if hours is not None:
-        p = p.join(hours.select(F.col("window_start").alias(HOUR)), HOUR, "left_semi")
+        hour_set, _ = bounded_broadcast(hours.select(F.col("window_start").alias(HOUR)))
+        p = p.join(hour_set, HOUR, "left_semi")
     return p
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.times import aged_window, midnight, wall_time
-from stowage.operators.selection import in_range, keep_children_of, orphans
+from stowage.operators.selection import bounded_broadcast, in_range, keep_children_of, orphans
 from stowage.session import staged
 from stowage.sources.jdbc import delete_in_statement, execute_in_transaction, identifier_quoter
 from stowage.sources.store import ParquetStore
@@ -56,19 +56,22 @@ def archived_families(candidates: DataFrame, children: DataFrame, parent_archive
                       child_archive: DataFrame, rel: Relation) -> DataFrame:
     """Candidate parent keys whose parent row and every child are in the archives."""
     pk, ck = rel.parent.key, rel.child.key
-    in_parent_archive = candidates.join(parent_archive.select(pk), pk, "left_semi")
-    their_children = keep_children_of(children.select(ck, rel.foreign_key), in_parent_archive, rel)
-    unarchived = their_children.join(child_archive.select(ck), ck, "left_anti").select(
-        F.col(rel.foreign_key).alias(pk)
-    )
+    # The archives are the large sides: each is filtered in place by a
+    # size-checked candidate key set instead of being shuffled whole.
+    cands, _ = bounded_broadcast(staged(candidates.select(pk).distinct()))
+    in_parent_archive = parent_archive.select(pk).join(cands, pk, "left_semi").distinct()
+    their_children = staged(keep_children_of(children.select(ck, rel.foreign_key), in_parent_archive, rel))
+    kid_keys, _ = bounded_broadcast(their_children.select(ck))
+    archived = child_archive.select(ck).join(kid_keys, ck, "left_semi").distinct()
+    unarchived = their_children.join(archived, ck, "left_anti").select(F.col(rel.foreign_key).alias(pk))
     return in_parent_archive.join(unarchived, pk, "left_anti")
 
 
 def archived_orphans(children: DataFrame, parents: DataFrame, child_archive: DataFrame, rel: Relation) -> DataFrame:
     """Keys of children whose parent is missing or NULL and whose row is stored in the child archive."""
     ck = rel.child.key
-    lost = orphans(children.select(ck, rel.foreign_key), parents, rel).select(ck)
-    return lost.join(child_archive.select(ck), ck, "left_semi")
+    lost, _ = bounded_broadcast(staged(orphans(children.select(ck, rel.foreign_key), parents, rel).select(ck)))
+    return child_archive.select(ck).join(lost, ck, "left_semi").distinct()
 
 
 def purge_children(store: ParquetStore, rel: Relation, child_keys: DataFrame, dry_run: bool = False) -> DataFrame:
@@ -93,7 +96,8 @@ def doomed_rows(parents: DataFrame, children: DataFrame, keys: DataFrame, rel: R
         F.lit(rel.child.name).alias("table"), F.col(rel.child.key).alias("key"),
         F.col(rel.foreign_key).alias("workflow_id"),
     )
-    pars = parents.join(keys.select(rel.parent.key), rel.parent.key, "left_semi").select(
+    parent_keys, _ = bounded_broadcast(keys.select(rel.parent.key))
+    pars = parents.join(parent_keys, rel.parent.key, "left_semi").select(
         F.lit(rel.parent.name).alias("table"), F.col(rel.parent.key).alias("key"),
         F.col(rel.parent.key).alias("workflow_id"),
     )

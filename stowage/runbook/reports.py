@@ -70,11 +70,13 @@ def cross_day_children(spark: SparkSession, tables_dir: str, zone: str = LOCAL_Z
     """
     parents = table(spark, tables_dir, "workflow").select(
         F.col(WORKFLOW.key).alias(FAMILY.foreign_key), F.to_date(WORKFLOW.time_col).alias("parent_day"))
-    kids = table(spark, tables_dir, "task_result").select(FAMILY.foreign_key, F.to_date("create_time").alias("own_day"))
+    # Children counted per parent and own day first: a hot parent is a handful of rows before the join.
+    kids = table(spark, tables_dir, "task_result").groupBy(
+        FAMILY.foreign_key, F.to_date("create_time").alias("own_day")).agg(F.count(F.lit(1)).alias("_n"))
     joined = kids.join(parents, FAMILY.foreign_key, "inner")
     late = joined.where(F.col("own_day") != F.col("parent_day"))
     return late.groupBy("parent_day", F.datediff("own_day", "parent_day").alias("days_late")).agg(
-        F.count(F.lit(1)).cast("long").alias("children"))
+        F.sum("_n").cast("long").alias("children"))
 
 
 CROSS_DAY_CHILDREN_SQL = """
