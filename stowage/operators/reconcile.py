@@ -61,31 +61,34 @@ def compare_rows(source: DataFrame, archive: DataFrame, key: str, fields: list[F
         .select(key, F.lit(DUPLICATE_KEY).alias("finding"), *_null_texts())
     )
 
+    # One pass over the join: each joined row carries its findings, exploded once and
+    # reduced per (key, finding, field); repeated archive copies collapse there.
     j = a.join(s, key, "full_outer")
-    missing_in_source = (
-        j.where(F.col("_in_s").isNull()).select(key).distinct()
-        .select(key, F.lit(MISSING_IN_SOURCE).alias("finding"), *_null_texts())
-    )
-    missing_in_archive = (
-        j.where(F.col("_in_a").isNull())
-        .select(key, F.lit(MISSING_IN_ARCHIVE).alias("finding"), *_null_texts())
-    )
+
+    def finding(kind: str, field=None, source_value=None, archive_value=None) -> Column:
+        def text(v):
+            return v if v is not None else F.lit(None).cast("string")
+        return F.struct(F.lit(kind).alias("finding"), text(field).alias("field"),
+                        text(source_value).alias("source_value"), text(archive_value).alias("archive_value"))
+
     diffs = F.array(*[
-        F.when(~F.col(f"_s_{i}").eqNullSafe(F.col(f"_a_{i}")), F.struct(
-            F.lit(f.name).alias("field"),
-            value_text(F.col(f"_s_{i}"), f.data_type).alias("source_value"),
-            value_text(F.col(f"_a_{i}"), f.data_type).alias("archive_value"),
+        F.when(~F.col(f"_s_{i}").eqNullSafe(F.col(f"_a_{i}")), finding(
+            MISMATCH, F.lit(f.name),
+            value_text(F.col(f"_s_{i}"), f.data_type), value_text(F.col(f"_a_{i}"), f.data_type),
         ))
         for i, f in enumerate(fields)
     ])
-    mismatches = (
-        j.where(F.col("_in_s") & F.col("_in_a"))
-        .select(key, F.explode(F.filter(diffs, lambda d: d.isNotNull())).alias("d"))
-        .groupBy(key, F.col("d.field").alias("field"))
+    per_row = (
+        F.when(F.col("_in_s").isNull(), F.array(finding(MISSING_IN_SOURCE)))
+        .when(F.col("_in_a").isNull(), F.array(finding(MISSING_IN_ARCHIVE)))
+        .otherwise(F.filter(diffs, lambda d: d.isNotNull()))
+    )
+    findings = (
+        j.select(key, F.explode(per_row).alias("d"))
+        .groupBy(key, F.col("d.finding").alias("finding"), F.col("d.field").alias("field"))
         .agg(F.first("d.source_value").alias("source_value"), F.min("d.archive_value").alias("archive_value"))
-        .select(key, F.lit(MISMATCH).alias("finding"), "field", "source_value", "archive_value")
     )
-    return missing_in_archive.unionByName(missing_in_source).unionByName(duplicates).unionByName(mismatches)
+    return findings.unionByName(duplicates)
 
 
 def _null_texts() -> list[Column]:
