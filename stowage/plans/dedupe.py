@@ -16,8 +16,14 @@ from stowage.spec import ARCHIVE_DATE, LOCAL_ZONE, TableSpec
 
 
 def equals_source(archive: DataFrame, source: DataFrame, spec: TableSpec, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Archive rows with ``_same``: true when the copy equals its source row in every field."""
-    s = source.select(*[F.col(c).alias(f"_src_{c}") for c in spec.columns])
+    """Archive rows with ``_same``: true when the copy equals its source row in every field.
+
+    Only source rows whose key the archive rows name are read into the join
+    (a size-checked broadcast filter), not the whole source table.
+    """
+    archive_keys, _ = bounded_broadcast(archive.select(F.col(spec.archive_name(spec.key)).alias(spec.key)).distinct())
+    named = source.join(archive_keys, spec.key, "left_semi")
+    s = named.select(*[F.col(c).alias(f"_src_{c}") for c in spec.columns])
     j = archive.join(s, F.col(spec.archive_name(spec.key)) == F.col(f"_src_{spec.key}"), "left")
     checks = []
     for f in spec.schema.fields:
