@@ -205,3 +205,37 @@ def test_ranking_offsets_are_broadcast_not_shuffled_with_the_rows(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     got = {(r.g, r.o): r["rank"] for r in ranked.collect()}
     assert all(got[(g, o)] == o // 3 + 1 for g, o in got)
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.sampled_from(["+I", "-U", "+U", "-D"])), min_size=1, max_size=20),
+    st.dictionaries(st.sampled_from(["a", "b", "c", "z"]), st.integers(0, 25), max_size=4),
+    st.integers(0, 3),
+)
+def test_mirror_lag_matches_brute_force(spark, log, held, replays):
+    from stowage.spec import WORKFLOW
+    from stowage.streaming.cdc import mirror_lag
+
+    base = dt.datetime(2023, 12, 5, 23, 10)
+    rows = []
+    for i, (key, op) in enumerate(log):
+        rec = {f.name: None for f in CHANGE_SCHEMA.fields}
+        rec.update({"_seq": i + 1, "_op": op, "_ts": base + dt.timedelta(minutes=17 * i), "workflow_id": key})
+        rows.append(tuple(rec[f.name] for f in CHANGE_SCHEMA.fields))
+    rows += rows[:replays]  # replayed deliveries repeat whole rows
+    changes = spark.createDataFrame(rows, CHANGE_SCHEMA)
+    mirror = spark.createDataFrame([(k, s) for k, s in held.items()], "workflow_id string, _seq long")
+
+    expected = {}
+    for i, (key, op) in enumerate(log):
+        hour = (base + dt.timedelta(minutes=17 * i)).replace(minute=0, second=0, microsecond=0)
+        counts = expected.setdefault(hour, [0, 0, 0])
+        if op not in ("+I", "+U"):
+            counts[2] += 1
+        elif held.get(key, -1) >= i + 1:
+            counts[0] += 1
+        else:
+            counts[1] += 1
+    got = {r.hour_start: [r.applied, r.pending, r.skipped] for r in mirror_lag(changes, mirror, WORKFLOW).collect()}
+    assert got == expected
