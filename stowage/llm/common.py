@@ -39,3 +39,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     every element; a bound variable does not.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z and nothing else."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    # lower() is much faster than translate() and does the same to pure ASCII.
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, capitals, capitals.lower())
+    )
