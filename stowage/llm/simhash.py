@@ -116,8 +116,8 @@ def linked_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> Data
         most = F.array(*(F.lit(budgets[n][1]) for _, budgets in rings))
         return F.bit_count(differ.bitwiseAND(F.get(masks, F.col("ring")))) <= F.get(most, F.col("ring"))
 
-    chains = reduce(Column.__and__, (within(n) for n in range(len(rings[0][1]))))
-    pairs = a.join(b, ["ring", "key"]).where((F.col("a") < F.col("b")) & chains & (F.bit_count(differ) <= distance))
+    near = reduce(Column.__and__, [within(n) for n in range(len(rings[0][1]))], F.bit_count(differ) <= distance)
+    pairs = a.join(b, ["ring", "key"]).where((F.col("a") < F.col("b")) & near)
     return pairs.select("a", "b").distinct()
 
 
