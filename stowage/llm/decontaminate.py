@@ -44,8 +44,8 @@ _FILTER_BITS = 24
 
 
 def plain_words(text: str | None) -> list[bytes]:
-    """The words of a text in lower case, without ASCII punctuation."""
-    return (text or "").lower().encode().translate(_PUNCTUATION).split()
+    """The words of a text regardless of case, without ASCII punctuation."""
+    return (text or "").casefold().encode().translate(_PUNCTUATION).split()
 
 
 class SeedIndex:
