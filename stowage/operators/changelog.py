@@ -59,22 +59,22 @@ def materialize(changes: DataFrame, key: str) -> DataFrame:
 
 def deleted_keys(changes: DataFrame, key: str, status_col: str) -> DataFrame:
     """Keys whose last change is a delete: ``key, deleted_at`` and the status of their last image."""
-    last = latest_change(changes, key).where(F.col(OP) == F.lit(DELETE)).select(
-        key, F.col(TS).alias("deleted_at")
+    image_seq = F.when(F.col(OP).isin(INSERT, UPDATE_AFTER), F.col(SEQ))
+    last = changes.groupBy(key).agg(
+        F.max_by(OP, SEQ).alias("_last_op"), F.max_by(TS, SEQ).alias("deleted_at"), F.max_by(status_col, image_seq).alias(status_col)
     )
-    image = latest_images(changes, key).select(key, status_col)
-    return last.join(image, key, "left")
+    return last.where(F.col("_last_op") == F.lit(DELETE)).drop("_last_op")
 
 
 def arrival_order() -> F.Column:
-    """Arrival position of a stored change row: file landing time, file path, then row within the file.
+    """Arrival position of a stored change row: file path, then row within the file.
 
-    A change log lands as a sequence of files, each written in order; the
-    row index restarts in every file, so it orders rows only together with
-    the file they came from.
+    A change log lands as a sequence of files named in order, each written in
+    order; the row index restarts in every file, so it orders rows only
+    together with the file they came from. File times don't count: a copy of
+    the log changes them.
     """
     return F.struct(
-        F.col("_metadata.file_modification_time").alias("landed"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.row_index").alias("row"),
     )

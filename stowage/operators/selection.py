@@ -27,15 +27,16 @@ from stowage.spec import LOCAL_ZONE, Relation
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
     """``(broadcast(df), True)`` when ``df`` holds at most ``max_rows`` rows, else ``(df, False)``.
 
+    The default limit is :data:`MAX_BROADCAST_ROWS`.
+
     The size is checked exactly with a count (cheap for a filtered key
     column or a staged table, and aggregated per task before any shuffle),
     not guessed from file sizes.
     """
-    n = df.count()
-    if n <= max_rows:
+    if df.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows):
         return F.broadcast(df), True
     return df, False
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.times import aged_window, midnight
-from stowage.plans.backfill import HOUR, Targets, child_hour_stats, family_rows, write_children, write_parents
+from stowage.plans.backfill import HOUR, Targets, family_rows, write_children, write_parents
 from stowage.operators.selection import bounded_broadcast
 from stowage.session import staged
 from stowage.spec import ARCHIVE_DATE, LOCAL_ZONE, Relation
@@ -33,20 +33,17 @@ def archive_family(parents: DataFrame, children: DataFrame, rel: Relation, start
                    zone: str = LOCAL_ZONE, days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Archive parents of ``[start, end)`` (optionally only ``days``) and their children.
 
-    Children are written first; an hour with a child breaking a required
-    column is held back, as in a backfill. Parents are written with the
+    Children are written first, whatever their own creation time: one without
+    is stored without, and holds nothing back. Parents are written with the
     spec's doubles rounded to int. Returns the staged (children, parents)
     batches as written.
     """
-    p, c = family_rows(parents, children, rel, start, end)
     if days is not None:
-        # One row per day: filter both sides in place rather than shuffle them.
+        # One row per day: filter the parents in place, before their children are looked up.
         day_set, _ = bounded_broadcast(days.select(F.col(ARCHIVE_DATE).alias("_day")))
-        p = p.join(day_set, F.to_date(F.col(rel.parent.time_col)) == F.col("_day"), "left_semi")
-        c = c.join(day_set, F.to_date(F.col("_parent_time")) == F.col("_day"), "left_semi")
-    stats = staged(child_hour_stats(c, rel))
-    failed = stats.where(F.col("_broken") > 0).select(HOUR)
-    written_children = write_children(c, rel, targets.children, zone, failed_hours=failed)
+        parents = parents.join(day_set, F.to_date(F.col(rel.parent.time_col)) == F.col("_day"), "left_semi")
+    p, c = family_rows(parents, children, rel, start, end)
+    written_children = write_children(c, rel, targets.children, zone, reject_broken=False)
     written_parents = write_parents(p.drop(HOUR), rel, targets.parents, round_doubles=True, zone=zone)
     return written_children, written_parents
 

@@ -4,10 +4,10 @@ One distributed plan per run replaces the hour-by-hour loop of a row-capped
 copier: parents of the range are selected with a pushed-down filter, their
 children joined by foreign key, each child tagged with its parent's local
 hour, and both archives written by key (:func:`replace_rows`), children
-first. An hour holding a child that breaks a required column (NULL key or
-creation time) is failed as a whole: none of its children is written, the
-other hours are, and the run ledger records the failure so a later run
-redoes only that hour.
+first. A child that breaks a required column (NULL key or creation time) is
+rejected and fails its hour: the hour's other children are written, the run
+reports the failure, and the run ledger keeps it so that a later run redoes
+that hour.
 
 The ledger has one row per table and hour: ``table_name, window_start,
 window_end, status ('ok' | 'empty' | 'failed'), rows_written``.
@@ -15,6 +15,7 @@ window_end, status ('ok' | 'empty' | 'failed'), rows_written``.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ from stowage.sources.archive import replace_rows
 from stowage.sources.tables import archive_schema_of
 from stowage.spec import LOCAL_ZONE, Relation
 
+log = logging.getLogger(__name__)
+
 HOUR = "_hour"
 PARENT_TIME = "_parent_time"
 
@@ -98,13 +101,17 @@ def child_hour_stats(children_tagged: DataFrame, rel: Relation) -> DataFrame:
 
 
 def write_children(children_tagged: DataFrame, rel: Relation, target: str, zone: str = LOCAL_ZONE,
-                   failed_hours: DataFrame | None = None) -> DataFrame:
-    """Write children (tagged by :func:`family_rows`) into the child archive by key, skipping failed hours."""
-    rows = children_tagged
-    if failed_hours is not None:
-        rows = rows.join(failed_hours, HOUR, "left_anti")
+                   reject_broken: bool = True) -> DataFrame:
+    """Write children (tagged by :func:`family_rows`) into the child archive by key.
+
+    Children that break a required column are left out; without
+    ``reject_broken`` only the key is required.
+    """
+    rows, required = children_tagged, [rel.child.key]
+    if reject_broken:
+        rows, required = rows.where(~_required_broken(rel)), list(rel.child.required)
     shaped = archive_shape(rows, rel.child, zone=zone, date_from=PARENT_TIME)
-    guarded = require_not_null(shaped, list(rel.child.required), context=f"{rel.child.name} archive")
+    guarded = require_not_null(shaped, required, context=f"{rel.child.name} archive")
     return replace_rows(guarded, target, rel.child.key, child_schema(rel))
 
 
@@ -135,7 +142,8 @@ def ledger_rows(spark, rel: Relation, start, end, parent_counts: DataFrame | Non
     """The run ledger for the hours of ``[start, end)`` of the tables that were copied.
 
     A child hour is ``failed`` when it holds a row breaking a required
-    column (then nothing of it was written), ``empty`` without rows, else ``ok``.
+    column (it then counts no rows, as it has to be copied again), ``empty``
+    without rows, else ``ok``.
     """
     spine = hour_spine(spark, start, end).select("window_start", "window_end")
     hours = hours or {}
@@ -159,8 +167,9 @@ def backfill(parents: DataFrame, children: DataFrame, rel: Relation, start, end,
     ``hours`` optionally maps a ledger table name (``'result'``/``'workflow'``)
     to the parent hours to copy for it (e.g. only pending hours). Returns the
     staged run ledger; it is appended to ``targets.ledger`` after both tables
-    are written. With ``raise_on_failure`` a run with failed hours raises
-    :class:`BackfillFailed` after writing everything else.
+    are written. Failed hours and rejected children are logged as a warning;
+    with ``raise_on_failure`` such a run raises :class:`BackfillFailed` after
+    writing everything else.
     """
     spark = parents.sparkSession
     hours = hours or {}
@@ -168,8 +177,10 @@ def backfill(parents: DataFrame, children: DataFrame, rel: Relation, start, end,
     if copy_children:
         _, tagged = family_rows(parents, children, rel, start, end, hours.get(rel.child.ledger_name))
         child_stats = staged(child_hour_stats(tagged, rel))
-        failed = child_stats.where(F.col("_broken") > 0).select(HOUR)
-        write_children(tagged, rel, targets.children, zone, failed_hours=failed)
+        write_children(tagged, rel, targets.children, zone)
+        broken = child_stats.where(F.col("_broken") > 0).agg(F.count(F.lit(1)), F.sum("_broken")).first()
+        if broken[0]:
+            log.warning("%d hour(s) failed: %d row(s) of %s rejected", broken[0], broken[1], rel.child.name)
     if copy_parents:
         p = staged(window_parents(parents, rel, start, end, hours.get(rel.parent.ledger_name)))
         write_parents(p.drop(HOUR), rel, targets.parents, round_doubles, zone)

@@ -16,7 +16,7 @@ from stowage.operators.changelog import (
     replay_findings,
 )
 from stowage.runbook.common import scratch, table
-from stowage.sources.tables import table_path
+from stowage.sources.tables import is_folder, table_path
 from stowage.spec import CHANGE_SCHEMA, WORKFLOW
 from stowage.streaming.cdc import (
     change_stream,
@@ -29,13 +29,21 @@ from stowage.streaming.cdc import (
 
 CHANGES = "workflow_changes"
 
-# Buckets of the mirror table: fixed for the table's life, sized so one
-# bucket stays a modest file at the expected table size.
-MIRROR_BUCKETS = 16
+# Setting for the buckets of the mirror table: fixed for the table's life.
+# A bucket is what one batch rewrites at least; several tasks write each.
+MIRROR_BUCKETS = "spark.stowage.mirror.buckets"
+
+
+def mirror_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIRROR_BUCKETS, "16"))
 
 
 def _stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored change log as a stream, whether it is one file or a folder of files."""
     path = table_path(tables_dir, CHANGES)
+    if is_folder(spark, path):
+        return change_stream(spark, path, CHANGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    # A stream reads folders only: name the file within its folder.
     folder, name = os.path.split(path)
     return change_stream(spark, folder, CHANGE_SCHEMA, file_glob=name, max_files_per_trigger=max_files_per_trigger)
 
@@ -84,7 +92,7 @@ FROM workflow_changes
 def cdc_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retaining parent mirror kept current from the change stream; deleted keys keep their last image."""
     root = scratch(spark, "cdc_mirror")
-    run_mirror(_stream(spark, tables_dir), WORKFLOW, f"{root}/mirror", f"{root}/checkpoint", buckets=MIRROR_BUCKETS)
+    run_mirror(_stream(spark, tables_dir), WORKFLOW, f"{root}/mirror", f"{root}/checkpoint", buckets=mirror_buckets(spark))
     return read_mirror(spark, f"{root}/mirror", WORKFLOW)
 
 

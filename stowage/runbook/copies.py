@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.times import through_window
 
-from stowage.operators.conform import archive_shape, quarantine_reasons
+from stowage.operators.conform import archive_shape, quarantine_reasons, split_valid
 from stowage.operators.selection import children_of, in_range
 from stowage.plans.archive import archive_family, archive_window, catch_up
 from stowage.plans.backfill import Targets, backfill, child_schema, family_rows, parent_schema
@@ -19,7 +20,7 @@ from stowage.runbook.common import D, T, scratch, table
 from stowage.sources.archive import append_by_name as append_named, insert_by_position as insert_positional
 from stowage.sources.archive import latest_per_key, replace_rows, upsert_by_key
 from stowage.sources.tables import archive_range, read_partitioned
-from stowage.spec import ARCHIVE_DATE, FAMILY, RESULT, WORKFLOW
+from stowage.spec import ARCHIVE_DATE, FAMILY, LOCAL_ZONE, RESULT, WORKFLOW
 
 _Q = {"user": '"user"'}
 
@@ -47,17 +48,16 @@ def _parent_archive_sql(where: str, rounded: bool, source: str = "workflow", ext
     return f"SELECT {', '.join(cols)}, CAST(create_time AS DATE) AS archive_date{extra} FROM {source} WHERE {where}"
 
 
-def _child_archive_sql(parent_where: str, skip_broken_hours: bool = True) -> str:
+def _child_archive_sql(parent_where: str, reject_broken: bool = True) -> str:
     cols = ", ".join(f"{_instant('t.' + c)} AS {c}" if c in ("create_time", "update_time") else f"t.{c}" for c in RESULT.columns)
-    broken = ""
-    if skip_broken_hours:
-        broken = f"""
-  AND date_trunc('hour', w.create_time) NOT IN (
-    SELECT date_trunc('hour', w2.create_time) FROM task_result t2 JOIN workflow w2 ON t2.workflow_id_id = w2.workflow_id
-    WHERE ({parent_where.replace('w.', 'w2.')}) AND t2.create_time IS NULL)"""
     return f"""SELECT {cols}, CAST(w.create_time AS DATE) AS archive_date
 FROM task_result t JOIN workflow w ON t.workflow_id_id = w.workflow_id
-WHERE {parent_where}{broken}"""
+WHERE {parent_where}{" AND t.create_time IS NOT NULL" if reject_broken else ""}"""
+
+
+def _wall_clock() -> dt.datetime:
+    """Now, on the clock the run log is kept in."""
+    return dt.datetime.now(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None, microsecond=0)
 
 
 def _targets(spark: SparkSession, label: str) -> Targets:
@@ -92,8 +92,8 @@ BACKFILL_PARENTS_SQL = _parent_archive_sql(
 def backfill_children(spark: SparkSession, tables_dir: str, start=D(2023, 12, 5), through=D(2023, 12, 6)) -> DataFrame:
     """Copy children of parents created in a local date range (by parent time) into a child archive.
 
-    An hour holding a child with a NULL required column is not written; the
-    run ledger marks it failed.
+    A child with a NULL required column is not written and fails its hour,
+    which the run logs and marks in its ledger.
     """
     lo, hi = through_window(start, through)
     targets = _targets(spark, "backfill_children")
@@ -162,37 +162,31 @@ def archive_aged_day(spark: SparkSession, tables_dir: str, as_of=D(2024, 1, 5),
 
 _AGED_WHERE = "w.create_time >= TIMESTAMP '2023-12-05 00:00:00' AND w.create_time < TIMESTAMP '2023-12-06 00:00:00'"
 ARCHIVE_AGED_DAY_SQL = f"""
-SELECT 'child' AS kind, id AS key, workflow_id_id AS workflow_id, archive_date FROM ({_child_archive_sql(_AGED_WHERE)})
+SELECT 'child' AS kind, id AS key, workflow_id_id AS workflow_id, archive_date FROM ({_child_archive_sql(_AGED_WHERE, reject_broken=False)})
 UNION ALL
 SELECT 'parent' AS kind, workflow_id AS key, workflow_id, CAST(create_time AS DATE) AS archive_date FROM workflow w WHERE {_AGED_WHERE}
 """
 
 
-def archive_catch_up(spark: SparkSession, tables_dir: str, as_of=D(2024, 1, 5), age_days: int = 30) -> DataFrame:
-    """Archive every aged day missing from a working copy of the parent archive; ``day, parents, children``."""
-    targets = _targets(spark, "archive_catch_up")
-    parent_archive = table(spark, tables_dir, "workflow_archive")
-    parent_archive.write.partitionBy(ARCHIVE_DATE).parquet(targets.parents)
-    table(spark, tables_dir, "result_archive").write.partitionBy(ARCHIVE_DATE).parquet(targets.children)
-    current = read_partitioned(spark, targets.parents, parent_schema(FAMILY, True))
-    return catch_up(table(spark, tables_dir, "workflow"), table(spark, tables_dir, "task_result"), current, FAMILY,
-                    as_of, targets, age_days)
+def archive_catch_up(spark: SparkSession, tables_dir: str, as_of=D(2024, 1, 31), age_days: int = 30) -> DataFrame:
+    """Archive every aged day that the parent archive lacks; ``day, parents, children``.
+
+    The given archives are only read; the missing days land in folders of their own.
+    """
+    return catch_up(table(spark, tables_dir, "workflow"), table(spark, tables_dir, "task_result"),
+                    table(spark, tables_dir, "workflow_archive"), FAMILY, as_of, _targets(spark, "archive_catch_up"), age_days)
 
 
 ARCHIVE_CATCH_UP_SQL = """
 WITH days AS (
   SELECT DISTINCT CAST(create_time AS DATE) AS day FROM workflow
-  WHERE create_time < TIMESTAMP '2023-12-06 00:00:00'
+  WHERE create_time < TIMESTAMP '2024-01-01 00:00:00'
     AND CAST(create_time AS DATE) NOT IN (SELECT archive_date FROM workflow_archive)
-),
-broken AS (
-  SELECT DISTINCT date_trunc('hour', w.create_time) AS h FROM task_result t JOIN workflow w ON t.workflow_id_id = w.workflow_id
-  WHERE t.create_time IS NULL
 )
 SELECT d.day,
   (SELECT count(*) FROM workflow w WHERE CAST(w.create_time AS DATE) = d.day)::BIGINT AS parents,
   (SELECT count(*) FROM task_result t JOIN workflow w ON t.workflow_id_id = w.workflow_id
-   WHERE CAST(w.create_time AS DATE) = d.day AND date_trunc('hour', w.create_time) NOT IN (SELECT h FROM broken))::BIGINT AS children
+   WHERE CAST(w.create_time AS DATE) = d.day)::BIGINT AS children
 FROM days d
 """
 
@@ -246,10 +240,10 @@ def backfill_resume(spark: SparkSession, tables_dir: str, start=D(2023, 11, 1),
     targets = _targets(spark, "backfill_resume")
     run_log.write.parquet(targets.ledger)
     hours = {name: pending.where(F.col("table_name") == name).select("window_start") for name in ("result", "workflow")}
-    started = dt.datetime.now().replace(microsecond=0)
+    started = _wall_clock()
     ledger = backfill(table(spark, tables_dir, "workflow"), table(spark, tables_dir, "task_result"), FAMILY, start, end,
                       Targets(targets.children, targets.parents), hours=hours)
-    attempts = next_attempts(run_log, ledger, started, dt.datetime.now().replace(microsecond=0))
+    attempts = next_attempts(run_log, ledger, started, _wall_clock())
     attempts.write.mode("append").parquet(targets.ledger)
     return ledger.select("table_name", "window_start", "window_end", "status", F.col("rows_written").alias("rows_copied"))
 
@@ -341,7 +335,7 @@ def replace_window(spark: SparkSession, tables_dir: str, start=T(2023, 12, 5, 0)
 
 _WINDOW_WHERE = "w.create_time >= TIMESTAMP '2023-12-05 00:00:00' AND w.create_time < TIMESTAMP '2023-12-05 01:00:00'"
 REPLACE_WINDOW_SQL = f"""
-WITH win AS ({_child_archive_sql(_WINDOW_WHERE, skip_broken_hours=False)})
+WITH win AS ({_child_archive_sql(_WINDOW_WHERE, reject_broken=False)})
 SELECT * FROM result_archive WHERE id NOT IN (SELECT id FROM win)
 UNION ALL SELECT * FROM win
 """
@@ -382,13 +376,16 @@ WHERE {_WINDOW_WHERE}
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Children breaking a required-column rule, one row per rule broken: ``id, reason``.
 
-    The reasons are written to a quarantine table; the valid rows continue
-    to the archive writers unchanged.
+    The reasons are written to a quarantine table, the valid rows unchanged
+    to a table beside it, from which an archive writer goes on.
     """
     rules = {"null_create_time": "create_time", "null_parent": "workflow_id_id"}
-    target = scratch(spark, "quarantine") + "/task_result_quarantine"
-    quarantine_reasons(table(spark, tables_dir, "task_result"), RESULT.key, rules).write.parquet(target)
-    return spark.read.parquet(target)
+    root = scratch(spark, "quarantine")
+    children = table(spark, tables_dir, "task_result")
+    valid, _ = split_valid(children, rules)
+    valid.write.parquet(f"{root}/task_result")
+    quarantine_reasons(children, RESULT.key, rules).write.parquet(f"{root}/task_result_quarantine")
+    return spark.read.parquet(f"{root}/task_result_quarantine")
 
 
 QUARANTINE_INVALID_ROWS_SQL = """

@@ -74,7 +74,7 @@ def cross_day_children(spark: SparkSession, tables_dir: str, zone: str = LOCAL_Z
     kids = table(spark, tables_dir, "task_result").groupBy(
         FAMILY.foreign_key, F.to_date("create_time").alias("own_day")).agg(F.count(F.lit(1)).alias("_n"))
     joined = kids.join(parents, FAMILY.foreign_key, "inner")
-    late = joined.where(F.col("own_day") != F.col("parent_day"))
+    late = joined.where(F.col("own_day") > F.col("parent_day"))
     return late.groupBy("parent_day", F.datediff("own_day", "parent_day").alias("days_late")).agg(
         F.sum("_n").cast("long").alias("children"))
 
@@ -84,7 +84,7 @@ SELECT CAST(w.create_time AS DATE) AS parent_day,
        CAST(datediff('day', CAST(w.create_time AS DATE), CAST(t.create_time AS DATE)) AS INTEGER) AS days_late,
        count(*)::BIGINT AS children
 FROM task_result t JOIN workflow w ON t.workflow_id_id = w.workflow_id
-WHERE CAST(t.create_time AS DATE) <> CAST(w.create_time AS DATE)
+WHERE CAST(t.create_time AS DATE) > CAST(w.create_time AS DATE)
 GROUP BY 1, 2
 """
 

@@ -34,7 +34,15 @@ def _partition_filter(col: str, values: list) -> F.Column:
     return cond
 
 
-def _write(df: DataFrame, path: str, mode: str, partition_col: str | None, dynamic: bool = False) -> None:
+def _write(df: DataFrame, path: str, mode: str, partition_col: str | None, dynamic: bool = False, arranged: bool = False) -> None:
+    """Write ``df``. Unless ``arranged`` already, rows are dealt out by partition first.
+
+    Adaptive execution then merges small partitions into one task each and
+    splits large ones, so the number of files follows the data, not the
+    number of tasks times the number of days.
+    """
+    if partition_col and not arranged:
+        df = df.hint("rebalance", partition_col)
     writer = df.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -79,27 +87,39 @@ def replace_rows(
 ) -> DataFrame:
     """Write ``batch`` so each of its keys is stored exactly once in ``target``.
 
-    A key's partition is a function of the row (the parent's local date), so
-    old copies of a batch key live in the partitions the batch writes. Those
-    partitions are rebuilt as their other keys' rows plus the batch and
-    replaced with a dynamic partition overwrite; all other partitions are not
-    touched. Writing the same batch twice gives the same table. Returns the
-    staged batch.
+    Old copies go wherever they are stored, also under another date than the
+    batch gives the key. Writing the same batch twice gives the same table.
+    Returns the staged batch.
     """
-    spark = batch.sparkSession
     new = staged(conform_to(batch, schema))
-    dates = [r[0] for r in new.select(partition_col).distinct().collect()]
-    if not dates:
-        return new
+    _replace_keys(new, target, key, schema, partition_col)
+    return new
+
+
+def _replace_keys(new: DataFrame, target: str, key: str, schema: T.StructType, partition_col: str) -> None:
+    """Put the staged rows ``new`` in place of all stored rows with their keys.
+
+    The partitions rebuilt are those of the new rows plus those that hold one
+    of their keys today (found on the key and partition columns only); all
+    others are not touched. A partition left without rows is replaced by an
+    empty one. Only the stored rows that stay are staged again.
+    """
+    spark = new.sparkSession
     existing = read_partitioned(spark, target, schema)
     if existing is None:
-        _write(new, target, "append", partition_col)
-        return new
-    batch_keys, _ = bounded_broadcast(new.select(key).distinct())
-    kept = existing.where(_partition_filter(partition_col, dates)).join(batch_keys, key, "left_anti")
-    rebuilt = staged(kept.unionByName(new))
+        if not new.isEmpty():
+            _write(new, target, "append", partition_col)
+        return
+    keys, _ = bounded_broadcast(new.select(key))
+    holding = existing.select(key, partition_col).join(keys, key, "left_semi").select(partition_col)
+    dates = [r[0] for r in new.select(partition_col).union(holding).distinct().collect()]
+    if not dates:
+        return
+    kept = staged(existing.where(_partition_filter(partition_col, dates)).join(keys, key, "left_anti"))
+    rebuilt = kept.unionByName(new)
+    present = {r[0] for r in rebuilt.select(partition_col).distinct().collect()}
     _write(rebuilt, target, "overwrite", partition_col, dynamic=True)
-    return new
+    empty_partitions(spark, target, partition_col, [d for d in dates if d not in present], schema)
 
 
 def merge_latest(
@@ -117,8 +137,8 @@ def merge_latest(
     only buckets the updates touch are read and rewritten. A replayed or late
     update (a lower ``order_col``) loses to what is stored, so applying the
     same updates twice, or in any split, gives the same table. Rows are
-    reduced per key before any shuffle by bucket, so each bucket is written
-    by one task as one file and a hot key never concentrates work.
+    reduced per key before any shuffle by bucket, so a hot key never
+    concentrates work, and a bucket's rows are spread over several tasks.
     """
     spark = updates.sparkSession
     cols = [f.name for f in schema.fields]
@@ -132,15 +152,25 @@ def merge_latest(
         full_schema = T.StructType(schema.fields + [T.StructField(bucket_col, T.IntegerType(), True)])
         existing = read_partitioned(spark, target, full_schema)
         if existing is None:
-            _write(tagged.repartition(bucket_col), target, "append", bucket_col)
+            _write(_spread(tagged, key, bucket_col, buckets), target, "append", bucket_col, arranged=True)
             return
         current = existing.where(F.col(bucket_col).isin(touched))
-        merged = staged(latest_per_key(current.unionByName(tagged), key, order_col).repartition(bucket_col))
-        _write(merged, target, "overwrite", bucket_col, dynamic=True)
+        merged = staged(_spread(latest_per_key(current.unionByName(tagged), key, order_col), key, bucket_col, buckets))
+        _write(merged, target, "overwrite", bucket_col, dynamic=True, arranged=True)
     finally:
         tagged.unpersist()
 
 
+def _spread(df: DataFrame, key: str, bucket_col: str, buckets: int) -> DataFrame:
+    """Deal a bucketed table out to as many tasks as the session shuffles to, several for each bucket.
+
+    Streams run their batches without adaptive execution, so a second hash of
+    the key splits the buckets here.
+    """
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    return df.repartition(bucket_col, F.pmod(F.xxhash64(F.lit(1), F.col(key)), F.lit(parts)))
+
+
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per key: the row with the highest ``order_col`` (ties: any one of them).
 
@@ -167,28 +197,11 @@ def upsert_by_key(
     """Merge ``batch`` into a date-partitioned ``target``: per key the row with the highest ``order_col`` wins.
 
     ``order_col`` is carried only by the batch; stored rows rank below any
-    batch row. A key's new row may land in another partition than its old
-    copy, so the partitions rebuilt are those of the batch plus those that
-    hold a batch key today (found on the key and partition columns only).
-    A rebuilt partition left without rows is replaced by an empty one.
+    batch row. A key's new row may land in another partition than its old copy.
     """
-    spark = batch.sparkSession
     cols = [f.name for f in schema.fields]
     new = staged(latest_per_key(batch.select(*cols, order_col), key, order_col).select(*cols))
-    existing = read_partitioned(spark, target, schema)
-    if existing is None:
-        _write(new, target, "append", partition_col)
-        return
-    keys, _ = bounded_broadcast(new.select(key))
-    holding = existing.select(key, partition_col).join(keys, key, "left_semi").select(partition_col)
-    dates = [r[0] for r in new.select(partition_col).union(holding).distinct().collect()]
-    if not dates:
-        return
-    kept = existing.where(_partition_filter(partition_col, dates)).join(keys, key, "left_anti")
-    rebuilt = staged(kept.unionByName(new))
-    present = {r[0] for r in rebuilt.select(partition_col).distinct().collect()}
-    _write(rebuilt, target, "overwrite", partition_col, dynamic=True)
-    empty_partitions(spark, target, partition_col, [d for d in dates if d not in present], schema)
+    _replace_keys(new, target, key, schema, partition_col)
 
 
 def merge_into_table(updates: DataFrame, table_name: str, key: str, order_col: str) -> None:
@@ -229,7 +242,7 @@ def append_latest(
     cols = [f.name for f in schema.fields]
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     rows = latest_per_key(updates.select(*cols), key, order_col).withColumn(bucket_col, bucket)
-    _write(rows.repartition(bucket_col), target, "append", bucket_col)
+    _write(_spread(rows, key, bucket_col, buckets), target, "append", bucket_col, arranged=True)
 
 
 def read_latest(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -239,7 +252,7 @@ def read_latest(df: DataFrame, key: str, order_col: str) -> DataFrame:
 
 def compact_latest(df: DataFrame, target: str, key: str, order_col: str, bucket_col: str) -> None:
     """Rewrite a merge-on-read table (read as ``df`` from ``target``) as one row per key."""
-    overwrite_table(latest_per_key(df, key, order_col).repartition(bucket_col), target, bucket_col)
+    overwrite_table(latest_per_key(df, key, order_col), target, bucket_col)
 
 
 # Characters Spark escapes (as %XX) in partition folder names, and the folder of NULL values.
