@@ -55,6 +55,16 @@ class ParquetStore:
         else:
             overwrite_table(df, self.path(name))
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows, which may be computed from the table; returns them staged."""
+        rows = staged(rows)
+        if name in self.partitioned:
+            added = rows.withColumn(DAY, F.to_date(F.col(self.partitioned[name]))).hint("rebalance", DAY)
+            added.write.mode("append").partitionBy(DAY).parquet(self.path(name))
+        else:
+            rows.write.mode("append").parquet(self.path(name))
+        return rows
+
     def delete_matching(self, name: str, column: str, keys: DataFrame) -> None:
         """Delete the rows whose ``column`` equals a value of ``keys`` (one column; NULLs never match).
 
