@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from stowage.functions.times import instant_to_local
 from stowage.operators.selection import bounded_broadcast
 from stowage.session import staged
-from stowage.sources.archive import empty_partitions
-from stowage.spec import ARCHIVE_DATE, LOCAL_ZONE, TableSpec
+from stowage.sources.archive import replace_rows
+from stowage.spec import LOCAL_ZONE, TableSpec
 
 
 def equals_source(archive: DataFrame, source: DataFrame, spec: TableSpec, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -51,22 +51,11 @@ def dedupe_archive(archive: DataFrame, source: DataFrame, spec: TableSpec, targe
                    zone: str = LOCAL_ZONE) -> None:
     """Rewrite ``target`` (the archive ``archive`` was read from) with one row per key.
 
-    Only partitions holding a copy of a repeated key are read and rewritten
-    (dynamic partition overwrite); all copies of such a key lie in those
-    partitions, so choosing among them needs nothing else. A partition left
-    without rows is replaced by an empty one.
+    Only the copies of repeated keys are compared with the source; the chosen
+    ones then replace them. Partitions without such a key are not touched.
     """
     key = spec.archive_name(spec.key)
     repeated = staged(archive.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(key))
     repeated_keys, _ = bounded_broadcast(repeated)
-    dates = [r[0] for r in archive.join(repeated_keys, key, "left_semi").select(ARCHIVE_DATE).distinct().collect()]
-    if not dates:
-        return
-    present = [d for d in dates if d is not None]
-    in_touched = F.col(ARCHIVE_DATE).isin(present) if present else F.lit(False)
-    if len(present) < len(dates):
-        in_touched = in_touched | F.col(ARCHIVE_DATE).isNull()
-    rebuilt = staged(dedupe(archive.where(in_touched), source, spec, zone))
-    kept_dates = {r[0] for r in rebuilt.select(ARCHIVE_DATE).distinct().collect()}
-    rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ARCHIVE_DATE).parquet(target)
-    empty_partitions(archive.sparkSession, target, ARCHIVE_DATE, [d for d in dates if d not in kept_dates], archive.schema)
+    copies = archive.join(repeated_keys, key, "left_semi").select(*archive.columns)
+    replace_rows(dedupe(copies, source, spec, zone), target, key, archive.schema)

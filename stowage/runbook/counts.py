@@ -19,7 +19,7 @@ from stowage.operators.counting import (
     parents_with_child_counts,
 )
 from stowage.operators.reconcile import compare_counts
-from stowage.operators.selection import in_range
+from stowage.operators.selection import in_range, in_zoned_range
 from stowage.runbook.common import D, T, table
 from stowage.spec import ARCHIVE_DATE, FAMILY, WORKFLOW
 
@@ -149,7 +149,8 @@ def reconcile_counts_parents(spark: SparkSession, tables_dir: str, start=D(2023,
                              zone: str = "Asia/Shanghai") -> DataFrame:
     """Daily parent counts: source by local creation day vs archive rows by their instant's local day."""
     source = count_by_day(in_range(table(spark, tables_dir, "workflow"), WORKFLOW.time_col, start, end), WORKFLOW.time_col)
-    archive = count_by_local_day_of_instant(table(spark, tables_dir, "workflow_archive"), "create_time", zone)
+    archive = count_by_local_day_of_instant(
+        in_zoned_range(table(spark, tables_dir, "workflow_archive"), "create_time", start, end, zone), "create_time", zone)
     return compare_counts(day_spine(spark, start, end), source, archive)
 
 
@@ -170,7 +171,8 @@ def reconcile_counts_own_basis(spark: SparkSession, tables_dir: str, start=D(202
     Kept to compare with older checks: children crossing midnight make a
     correct copy mismatch on this basis.
     """
-    archive = count_by_local_day_of_instant(table(spark, tables_dir, "result_archive"), "create_time", zone)
+    archive = count_by_local_day_of_instant(
+        in_zoned_range(table(spark, tables_dir, "result_archive"), "create_time", start, end, zone), "create_time", zone)
     return compare_counts(day_spine(spark, start, end), _source_children_by_day(spark, tables_dir, start, end), archive)
 
 

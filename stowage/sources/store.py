@@ -86,7 +86,7 @@ class ParquetStore:
             touched = touched | F.col(DAY).isNull()
         survivors = staged(stored.where(touched).join(keyset, column, "left_anti").select(*stored.columns))
         kept = {r[0] for r in survivors.select(DAY).distinct().collect()}
-        (survivors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (survivors.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DAY).parquet(self.path(name)))
         empty_partitions(self.spark, self.path(name), DAY, [d for d in days if d not in kept], stored.schema)
 
@@ -112,8 +112,8 @@ class ParquetStore:
         def copy_one(name: str) -> None:
             df = read_table(spark, tables_dir, name)
             if name in store.partitioned:
-                df.withColumn(DAY, F.to_date(F.col(store.partitioned[name]))).write.mode("errorifexists").partitionBy(
-                    DAY).parquet(store.path(name))
+                dated = df.withColumn(DAY, F.to_date(F.col(store.partitioned[name]))).hint("rebalance", DAY)
+                dated.write.mode("errorifexists").partitionBy(DAY).parquet(store.path(name))
             else:
                 df.write.mode("errorifexists").parquet(store.path(name))
 
