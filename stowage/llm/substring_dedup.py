@@ -150,6 +150,8 @@ def repeated_paths(texts: DataFrame) -> DataFrame:
     kmers = saved(texts.mapInArrow(_emit(_kmers), _PLACES), "kmers")
     first = F.min(F.struct("doc_id", "place")).alias("first")
     sources = kmers.groupBy("hash").agg(first, F.max("doc_id").alias("last_doc")).where("first.doc_id < last_doc")
+    # Written first: Spark splits the rows of a k-mer that very many documents hold only in a join of plain tables.
+    sources = saved(sources.select("hash", "first"), "kmer-sources")
     low = F.lit((1 << 32) - 1)
     edges = kmers.join(sources, "hash").select(
         "doc_id",
@@ -215,8 +217,9 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     )
     windows = saved(texts.join(paths, row).mapInArrow(_emit(_open_windows), _PLACES), "open-windows")
     firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
+    firsts = saved(firsts.select("hash", "first_doc"), "window-sources")  # as in repeated_paths
     found = (
-        windows.join(firsts.select("hash", "first_doc"), "hash")
+        windows.join(firsts, "hash")
         .where(F.col("doc_id") > F.col("first_doc"))
         .groupBy("doc_id", F.shiftright("place", 32).alias("variant"))
         .agg(F.collect_list(F.col("place").bitwiseAND(F.lit((1 << 32) - 1))).alias("found"))
