@@ -15,13 +15,13 @@ Nothing is shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from itertools import islice, repeat
+from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,8 +35,8 @@ MIN_WORDS = 13
 MIN_AGREEMENT = 0.8
 # Items with fewer words say nothing and are ignored.
 MIN_ITEM_WORDS = 8
-# Benchmark items taken at a time; a block's index is a few hundred bytes an item.
-BLOCK_ITEMS = 100_000
+# Characters of benchmark items taken at a time. A block's index is about 15 times as large.
+BLOCK_CHARS = 5_000_000
 
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 _SPAN = max(map(len, MASKS))
@@ -133,6 +133,19 @@ def _searching(index: Broadcast) -> Callable[[pd.Series], pd.Series]:
     return search
 
 
+def _blocks(items: Iterator[Row]) -> Iterator[list[tuple]]:
+    """Items in blocks of about :data:`BLOCK_CHARS` characters."""
+    block, size = [], 0
+    for item in items:
+        block.append(tuple(item))
+        size += len(item[1])
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def _searches(benchmark: DataFrame, item_id: str, item_text: str, text: Column) -> list[Column]:
     """For each block of the benchmark, the overlaps of ``text`` with it as an array column."""
     items = benchmark.select(item_id, item_text).where(F.col(item_text).isNotNull()).distinct()
@@ -146,8 +159,8 @@ def _searches(benchmark: DataFrame, item_id: str, item_text: str, text: Column)
             ]
         )
     )
-    rows, searches = items.toLocalIterator(), []
-    while block := [tuple(r) for r in islice(rows, BLOCK_ITEMS)]:
+    searches = []
+    for block in _blocks(items.toLocalIterator()):
         index = benchmark.sparkSession.sparkContext.broadcast(SeedIndex(block))
         searches.append(F.pandas_udf(_searching(index), kind)(text))
     return searches

@@ -24,6 +24,8 @@ from stowage.sources.tables import read_table
 MIN_KEY_CHARS = 10
 BATCHES = 4
 FAN_IN = 2
+# Keys for which a run gets another bucket, up to the session's shuffle partitions.
+BUCKET_KEYS = 100_000
 
 _KEY = ["h1", "h2"]
 
@@ -39,10 +41,11 @@ class LineRuns:
     Runs are tables in the session's warehouse, which all executors share.
     """
 
-    def __init__(self, spark: SparkSession, fan_in: int = FAN_IN):
+    def __init__(self, spark: SparkSession, keys: int, fan_in: int = FAN_IN):
+        """``keys``: about how many keys all batches bring."""
         self.spark = spark
         self.fan_in = fan_in
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + keys // BUCKET_KEYS)
         self.levels: list[list[str]] = []
 
     def add(self, lines: DataFrame) -> DataFrame:
@@ -118,7 +121,7 @@ def _keyed_lines(docs: DataFrame, doc_id: str, text: str, batches: int) -> DataF
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: int = BATCHES) -> DataFrame:
     """Positions of the lines to drop: ``doc_id``, ``text_hash`` (of the text they stand in), ``dropped`` (array)."""
     lines = saved(_keyed_lines(docs, doc_id, text, batches).repartition("batch", F.pmod("h1", F.lit(64))), "line-keys")
-    runs = LineRuns(docs.sparkSession)
+    runs = LineRuns(docs.sparkSession, lines.count())
     found = None
     try:
         for batch in range(batches):

@@ -150,7 +150,8 @@ def near_duplicate_groups(
     rows, groups = _grouped(docs, doc_id, text, distance)
     first = rows.groupBy("print").agg(F.min("doc_id").alias("first")).join(groups, "print")
     least = first.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = groups.join(least, "root").select("print", "component_id")
+    # Written first: Spark splits the rows of a very common fingerprint only in a join of plain tables.
+    named = saved(groups.join(least, "root").select("print", "component_id"), "fingerprint-groups")
     return rows.join(named, "print").select("doc_id", "print", "component_id")
 
 

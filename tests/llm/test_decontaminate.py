@@ -35,8 +35,8 @@ def test_planted_passages_are_found_and_others_are_not(spark, monkeypatch):
     assert {(r["doc_id"], r["item_id"]) for r in find_overlaps(docs, items).collect()} == expected
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and kept.count() == len(rows) - len(leaks)
-    # The same in blocks of two items.
-    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 2)
+    # The same in several blocks.
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 300)
     assert {(r["doc_id"], r["item_id"]) for r in find_overlaps(docs, items).collect()} == expected
     assert drop_contaminated(docs, items).count() == len(rows) - len(leaks)
 

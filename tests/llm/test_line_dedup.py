@@ -42,7 +42,7 @@ def test_batches_and_merged_runs_make_no_difference(spark):
 
 
 def test_runs_are_merged_level_by_level(spark):
-    runs = LineRuns(spark, fan_in=2)
+    runs = LineRuns(spark, 300_000, fan_in=2)
     for batch in range(5):
         lines = spark.createDataFrame([(k, 0, batch) for k in (batch, batch + 1)], "h1 long, h2 long, doc_id long")
         later = runs.add(lines)
