@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowage.llm.tokens import default_vocabulary, encoder, read_ranks
+from stowage.llm.tokens import default_vocabulary, encoder
 from stowage.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -126,7 +126,8 @@ def pack_documents(
     two. Repeated rows and NULL ids are packed like any other; further columns are ignored.
     """
     id_type = docs.schema[doc_id].dataType
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary or default_vocabulary()))
+    with open(vocabulary or default_vocabulary(), encoding="utf-8") as f:
+        tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     schema = T.StructType(
         [
             T.StructField("doc_id", id_type),
@@ -140,7 +141,7 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode_ordinary
+        encode = encoder(tokenizer.value)
         names: dict[int, object] = {}
         tokens: dict[int, bytes] = {}
         open_pieces: list[Piece] = []

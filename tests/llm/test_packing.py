@@ -1,4 +1,3 @@
-import os
 import random
 import struct
 from collections import defaultdict
@@ -9,23 +8,25 @@ from tokenizers import Tokenizer
 
 from stowage.llm import packing
 from stowage.llm.packing import _cost, balanced, pack_documents
-from stowage.llm.tokens import default_vocabulary, encoder, read_ranks
+from stowage.llm.tokens import default_vocabulary, encoder
 from tests.llm.rows import documents, frame
 
 # Strings made up to be awkward to split: runs of white space, other scripts, symbols, special tokens.
-AWKWARD = ["  a   b\n\n c \t\r\n", "I'll don't WE'RE", "日本語 текст ١٢٣ ½", "🙂🙂 é   x\x1c\x85", "<|endoftext|> x", "a" * 300, "\x00\x7f"]
+# The last is longer than tiktoken's stack can take.
+AWKWARD = ["  a   b\n\n c \t\r\n", "I'll don't WE'RE", "日本語 текст ١٢٣ ½", "🙂🙂 é   x\x1c\x85", "<|endoftext|> x", "a" * 300, "\x00\x7f", "x" + " " * 2_000_000 + "y"]
 
 
 def library_ids(texts):
     tokenizer = Tokenizer.from_file(default_vocabulary())
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_ids_equal_those_of_the_vocabulary_s_library():
     texts = AWKWARD + [t for _, t, *_ in documents() if t]
-    encode = encoder(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))).encode_ordinary
+    with open(default_vocabulary(), encoding="utf-8") as f:
+        encode = encoder(f.read())
     assert [encode(t) for t in texts] == library_ids(texts)
+    assert encode("a<|endoftext|>") == [64, 50256]
 
 
 def check(pieces, rows, length):
