@@ -12,6 +12,7 @@ sequences hold a bounded number of tokens, whatever its input.
 from __future__ import annotations
 
 import heapq
+import math
 from array import array
 from collections.abc import Iterator
 
@@ -30,44 +31,74 @@ GROUP_TOKENS = 1 << 20
 # Cost of n tokens of one document in one sequence: LINEAR * n + QUADRATIC * n * n.
 LINEAR = 1.0
 QUADRATIC = 1.0 / 1024
-# Sequences looked at for one that takes a document whole before it is cut.
-LOOK = 16
 
 # A stretch of one document: (document, first token, number of tokens).
 Piece = tuple[int, int, int]
+_NONE = (math.inf, -1, -1)
 
 
 def _cost(n: int) -> float:
     return LINEAR * n + QUADRATIC * n * n
 
 
+class _Open:
+    """Open sequences by their room: finds the cheapest of all that have room for so many tokens."""
+
+    def __init__(self, most: int):
+        """``most``: the largest room there is."""
+        self.leaves = 1 << most.bit_length()
+        self.by_room: dict[int, list[tuple[float, int]]] = {}
+        # A tree over the rooms: each node has the cheapest (cost, sequence, room) below it.
+        self.tree = [_NONE] * (2 * self.leaves)
+
+    def _renew(self, room: int) -> None:
+        heap, at = self.by_room[room], self.leaves + room
+        self.tree[at] = (*heap[0], room) if heap else _NONE
+        while at > 1:
+            at //= 2
+            self.tree[at] = min(self.tree[2 * at], self.tree[2 * at + 1])
+
+    def add(self, cost: float, sequence: int, room: int) -> None:
+        heapq.heappush(self.by_room.setdefault(room, []), (cost, sequence))
+        self._renew(room)
+
+    def take(self, tokens: int) -> tuple[float, int, int]:
+        """Take out the cheapest sequence with room for ``tokens``, or the cheapest of all if none has."""
+        best = _NONE
+        if tokens < self.leaves:
+            at = self.leaves + tokens
+            best = self.tree[at]
+            while at > 1:
+                if at % 2 == 0:
+                    best = min(best, self.tree[at + 1])
+                at //= 2
+        if best is _NONE:
+            best = self.tree[1]
+        heapq.heappop(self.by_room[best[2]])
+        self._renew(best[2])
+        return best
+
+
 def balanced(pieces: list[Piece], capacities: list[int]) -> list[list[Piece]]:
     """Fill sequences of the given capacities, which add up to the pieces' tokens, exactly.
 
-    The longest piece left goes to the cheapest sequence that takes it whole
-    among the :data:`LOOK` cheapest ones, or else fills the cheapest, and what
-    is left of it returns to the queue.
+    The longest piece left goes to the cheapest sequence that takes it whole.
+    If there is none, it fills the cheapest, and what is left of it returns to the queue.
     """
     placed: list[list[Piece]] = [[] for _ in capacities]
-    room = list(capacities)
-    costs = [(0.0, i) for i in range(len(capacities))]
+    sequences = _Open(max(capacities, default=0))
+    for i, capacity in enumerate(capacities):
+        sequences.add(0.0, i, capacity)
     longest = [(-n, doc, start) for doc, start, n in pieces]
     heapq.heapify(longest)
     while longest:
         n, doc, start = heapq.heappop(longest)
         n = -n
-        passed = []
-        while costs and len(passed) < LOOK and room[costs[0][1]] < n:
-            passed.append(heapq.heappop(costs))
-        fits = costs and len(passed) < LOOK
-        cost, at = heapq.heappop(costs) if fits else passed.pop(0)
-        for x in passed:
-            heapq.heappush(costs, x)
-        now = min(n, room[at])
+        cost, at, room = sequences.take(n)
+        now = min(n, room)
         placed[at].append((doc, start, now))
-        room[at] -= now
-        if room[at]:
-            heapq.heappush(costs, (cost + _cost(now), at))
+        if now < room:
+            sequences.add(cost + _cost(now), at, room - now)
         if now < n:
             heapq.heappush(longest, (now - n, doc, start + now))
     return placed

@@ -66,6 +66,12 @@ def test_sequences_fill_exactly(sizes):
     assert [sum(n for *_, n in s) for s in placed] == capacities
 
 
+def test_no_document_is_cut_while_a_sequence_has_room_for_it():
+    capacities = [8] * 40 + [64]
+    placed = balanced([(i, 0, n) for i, n in enumerate(capacities)], capacities)
+    assert [[n for *_, n in s] for s in placed] == [[n] for n in capacities]
+
+
 def test_sequences_cost_about_the_same():
     draw = random.Random(2)
     sizes = [draw.choice([20, 60, 150, 300, 450]) for _ in range(2000)]
