@@ -108,20 +108,24 @@ class SeedIndex:
         return [(self.names[i], -start, length, agreed) for i, (agreed, start, length) in sorted(best.items())]
 
     def _overlap(self, numbers: np.ndarray, item: int, shift: int) -> tuple[int, int, int]:
-        """The stretch of the alignment that has most agreement: agreeing words, first word, length.
+        """The stretch of the alignment with most agreeing words: agreeing words, first word, length.
 
-        That is all of it if the item agrees as a whole. Otherwise replaced words cost so
-        much that no end of the stretch falls below :data:`MIN_AGREEMENT`.
+        That is all of it if the item agrees as a whole. Otherwise it is a stretch of which
+        :data:`MIN_AGREEMENT` agree, its first and last word included.
         """
         first, last = max(0, shift), min(len(numbers), shift + len(self.items[item]))
         same = numbers[first:last] == self.items[item][first - shift : last - shift]
         if same.sum() >= MIN_AGREEMENT * len(self.items[item]):
             return int(same.sum()), first, last - first
-        gain = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -MIN_AGREEMENT / (1 - MIN_AGREEMENT)))])
-        lowest = np.minimum.accumulate(gain)
-        end = int(np.argmax(gain - lowest))
-        start = int(np.argmin(gain[: end + 1]))
-        return int(same[start:end].sum()), first + start, end - start
+        # Enough of a stretch agrees if it ends no lower than it starts. The longest one has most agreeing words.
+        height = np.round(np.concatenate([[0.0], np.cumsum(same - MIN_AGREEMENT)]), 6)
+        highest_after = np.maximum.accumulate(height[::-1])
+        ends = len(height) - 1 - np.searchsorted(highest_after, height, "left")
+        start = int(np.argmax(ends - np.arange(len(ends))))
+        agreeing = start + np.flatnonzero(same[start : ends[start]])
+        if not len(agreeing):
+            return 0, first, 0
+        return len(agreeing), first + int(agreeing[0]), int(agreeing[-1] - agreeing[0]) + 1
 
 
 def _searching(index: Broadcast) -> Callable[[pd.Series], pd.Series]:

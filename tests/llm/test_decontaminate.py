@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stowage.llm import decontaminate
@@ -47,6 +50,22 @@ def test_an_overlap_says_where_it_is():
     assert SeedIndex([]).find(text) == []
 
 
+def test_a_part_with_scattered_replaced_words_is_found():
+    item = [f"w{i}" for i in range(40)]
+    part = ["instead" if i in (3, 9, 15) else w for i, w in enumerate(item[:20])]
+    assert SeedIndex([("x", " ".join(item))]).find(" ".join(["before", *part, "after"])) == [("x", 1, 20, 17)]
+
+
+@given(st.lists(st.sampled_from([True, True, True, False]), min_size=13, max_size=45))
+def test_any_stretch_that_agrees_enough_counts(same):
+    index = SeedIndex([("x", " ".join(f"w{i}" for i in range(60)))])
+    numbers = np.where(same, index.items[0][: len(same)], 0)
+    agreed, start, length = index._overlap(numbers, 0, 0)
+    stretches = [same[i:j] for i in range(len(same)) for j in range(i + 1, len(same) + 1)]
+    assert agreed == max((sum(s) for s in stretches if 5 * sum(s) >= 4 * len(s)), default=0)
+    assert agreed == sum(same[start : start + length]) and 5 * agreed >= 4 * length
+
+
 def test_no_benchmark_and_no_documents(spark):
     docs, items = frame(spark, documents()), frame(spark, benchmark(), "item_id long, text string")
     assert find_overlaps(docs, items.limit(0)).count() == 0
