@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 from stowage.llm.common import free_name
 from stowage.sources.tables import read_table
 
-# Counted positions of each mask. One replaced word in four cannot hide from all of them.
-MASKS = ["111111", "1111011", "1110111", "1101111", "11011011"]
+# Counted positions of each mask. Any 8 to 15 words of which MIN_AGREEMENT agree meet one of them, and so does
+# any longer passage: cut into parts of 8 to 15 words, at least one part agrees as much as the whole.
+MASKS = ["111111", "1111011", "1110111", "1101111", "11011011", "111000111", "110101011"]
 # A passage overlaps when so many words agree, or MIN_AGREEMENT of a shorter item.
 MIN_WORDS = 13
 MIN_AGREEMENT = 0.8

@@ -66,6 +66,14 @@ def test_any_stretch_that_agrees_enough_counts(same):
     assert agreed == sum(same[start : start + length]) and 5 * agreed >= 4 * length
 
 
+def test_replaced_words_never_hide_a_passage_from_all_masks():
+    masks = [(len(m), int(m, 2)) for m in decontaminate.MASKS]
+    for n in range(8, 16):
+        for same in range(1 << n):
+            if 5 * same.bit_count() >= 4 * n:
+                assert any(same >> p & mask == mask for size, mask in masks for p in range(n - size + 1)), f"{same:0{n}b}"
+
+
 def test_no_benchmark_and_no_documents(spark):
     docs, items = frame(spark, documents()), frame(spark, benchmark(), "item_id long, text string")
     assert find_overlaps(docs, items.limit(0)).count() == 0
