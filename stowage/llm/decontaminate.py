@@ -9,7 +9,8 @@ of its words agree.
 
 The benchmark is small beside the corpus: it is taken in blocks of bounded
 size, each sent to the tasks, which pass over the documents where they lie.
-Nothing is shuffled.
+A block's result is written and its index given up before the next one is
+built, so a benchmark of any size takes the memory of one block.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowage.llm.common import free_name
+from stowage.llm.common import free_name, saved
 from stowage.sources.tables import read_table
 
 # Counted positions of each mask. Any 8 to 15 words of which MIN_AGREEMENT agree meet one of them, and so does
@@ -151,8 +152,11 @@ def _blocks(items: Iterator[Row]) -> Iterator[list[tuple]]:
         yield block
 
 
-def _searches(benchmark: DataFrame, item_id: str, item_text: str, text: Column) -> list[Column]:
-    """For each block of the benchmark, the overlaps of ``text`` with it as an array column."""
+def _searches(benchmark: DataFrame, item_id: str, item_text: str, text: Column) -> Iterator[tuple[Column, bool]]:
+    """For each block of the benchmark, the overlaps of ``text`` with it as an array column, and whether it is the last.
+
+    Each column but the last works only until the next one is asked for.
+    """
     items = benchmark.select(item_id, item_text).where(F.col(item_text).isNotNull()).distinct()
     kind = T.ArrayType(
         T.StructType(
@@ -164,11 +168,14 @@ def _searches(benchmark: DataFrame, item_id: str, item_text: str, text: Column)
             ]
         )
     )
-    searches = []
-    for block in _blocks(items.toLocalIterator()):
+    blocks = _blocks(items.toLocalIterator())
+    block = next(blocks, None)
+    while block:
         index = benchmark.sparkSession.sparkContext.broadcast(SeedIndex(block))
-        searches.append(F.pandas_udf(_searching(index), kind)(text))
-    return searches
+        block = next(blocks, None)
+        yield F.pandas_udf(_searching(index), kind)(text), not block
+        if block:
+            index.destroy()
 
 
 def find_overlaps(
@@ -187,8 +194,10 @@ def find_overlaps(
     empty texts, and items under :data:`MIN_ITEM_WORDS` words, overlap nothing.
     """
     found = None
-    for search in _searches(benchmark, item_id, item_text, F.col(text)):
+    for search, last in _searches(benchmark, item_id, item_text, F.col(text)):
         part = docs.select(F.col(doc_id).alias("doc_id"), F.explode(search).alias("o")).select("doc_id", "o.*")
+        if not last:
+            part = saved(part, "overlaps")
         found = part if found is None else found.unionByName(part)
     if found is None:
         none = F.lit(None)
@@ -202,10 +211,20 @@ def find_overlaps(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """The rows of ``docs`` that overlap no benchmark item, with all their columns."""
-    clean = docs
-    for search in _searches(benchmark, item_id, item_text, F.col(text)):
-        overlaps = free_name(clean, "overlaps")
-        clean = clean.withColumn(overlaps, search).where(F.size(overlaps) == 0).drop(overlaps)
+    # Two hashes with different seeds: 128 bits tell any number of texts apart.
+    hashes = [F.xxhash64(F.col(text)), F.xxhash64(F.lit(1), F.col(text))]
+    h1, h2 = free_name(docs, "text_hash_1"), free_name(docs, "text_hash_2")
+    clean, found = docs, None
+    for search, last in _searches(benchmark, item_id, item_text, F.col(text)):
+        overlaps = free_name(docs, "overlaps")
+        searched = docs.withColumn(overlaps, search)
+        if last:
+            clean = searched.where(F.size(overlaps) == 0).drop(overlaps)
+        else:
+            part = saved(searched.where(F.size(overlaps) > 0).select(hashes[0].alias(h1), hashes[1].alias(h2)).distinct(), "overlapping-texts")
+            found = part if found is None else found.unionByName(part)
+    if found is not None:
+        clean = clean.join(found, (hashes[0] == F.col(h1)) & (hashes[1] == F.col(h2)), "left_anti")
     return clean
 
 

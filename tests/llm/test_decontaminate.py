@@ -3,6 +3,7 @@ import random
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from stowage.llm import decontaminate
@@ -44,6 +45,18 @@ def test_planted_passages_are_found_and_others_are_not(spark, monkeypatch):
     assert drop_contaminated(docs, items).count() == len(rows) - len(leaks)
 
 
+def test_only_the_last_block_s_index_is_kept(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 300)
+    sent, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(broadcast(self, value)) or sent[-1])
+    docs, items = frame(spark, documents()), frame(spark, benchmark(), "item_id long, text string")
+    for search in (find_overlaps, drop_contaminated):
+        sent.clear()
+        search(docs, items)
+        kept = [index._jbroadcast.isValid() for index in sent]
+        assert len(kept) > 2 and kept == [False] * (len(kept) - 1) + [True]
+
+
 def test_an_overlap_says_where_it_is():
     text = " ".join(f"w{i}" for i in range(40))
     assert SeedIndex([("x", text)]).find("before it , " + text + " after") == [("x", 2, 40, 40)]
