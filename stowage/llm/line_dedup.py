@@ -120,7 +120,7 @@ def _keyed_lines(docs: DataFrame, doc_id: str, text: str, batches: int) -> DataF
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: int = BATCHES) -> DataFrame:
     """Positions of the lines to drop: ``doc_id``, ``text_hash`` (of the text they stand in), ``dropped`` (array)."""
-    lines = saved(_keyed_lines(docs, doc_id, text, batches).repartition("batch", F.pmod("h1", F.lit(64))), "line-keys")
+    lines = saved(_keyed_lines(docs, doc_id, text, batches), "line-keys")
     runs = LineRuns(docs.sparkSession, lines.count())
     found = None
     try:

@@ -2,6 +2,8 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from stowage.llm import line_dedup
+from stowage.llm.common import saved
 from stowage.llm.line_dedup import LineRuns, drop_repeated_lines
 from tests.llm.rows import documents, frame, ordered
 
@@ -35,6 +37,14 @@ def test_lines_go_but_in_their_first_document(spark):
     assert ordered(got) == ordered(expected(rows))
 
 
+def test_rows_of_a_common_line_stay_in_the_tasks_that_read_them(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(line_dedup, "saved", lambda df, label: written.append(df) or saved(df, label))
+    docs = frame(spark, [(i, "A line that all documents share", "xx", "s", 0) for i in range(30)])
+    drop_repeated_lines(docs, batches=1)
+    assert written[0].select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_batches_and_merged_runs_make_no_difference(spark):
     docs = frame(spark, documents(3))
     one, many = (drop_repeated_lines(docs, batches=n).select("doc_id", "text").collect() for n in (1, 7))
