@@ -189,16 +189,21 @@ def _article(page: _Page, paragraphs: list[tuple[int, str, int]]) -> set[int]:
     around = [best]
     while around[-1]:
         around.append(page.parents[around[-1]])
+    enough, chosen = 0.2 * points[best], best
     for landmark in ("article", "main"):
         if marked := [i for i in around if page.tags[i] == landmark]:
-            return {marked[-1]}
-    if not best or page.tags[best] in ("body", "html"):
-        return {best}
-    kept = {best}
+            chosen = marked[-1]
+            # A landmark counts as much as the best element in it, however deep that lies.
+            for i in range(n - 1, 0, -1):
+                points[page.parents[i]] = max(points[page.parents[i]], points[i])
+            break
+    if not chosen or page.tags[chosen] in ("body", "html"):
+        return {chosen}
+    kept = {chosen}
     for i in range(1, n):
-        if page.parents[i] == page.parents[best] and length[i]:
+        if page.parents[i] == page.parents[chosen] and length[i]:
             plain = linked[i] < 0.25 * length[i]
-            if points[i] >= 0.2 * points[best] or plain and page.tags[i] not in CONTAINER:
+            if points[i] >= enough or plain and page.tags[i] not in CONTAINER:
                 kept.add(i)
     return kept
 
