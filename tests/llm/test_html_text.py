@@ -38,7 +38,7 @@ def test_the_article_alone_is_kept(inner):
 
 def test_neighbouring_articles_are_kept():
     parts = [f"Part {i} of the text is long enough to count, has commas, and goes on for a while." for i in range(3)]
-    articles = f"<article><p>{parts[0]}</article><article><div><div><p>{parts[1]}</div></div></article><article><p>{parts[2]}</article>"
+    articles = f"<article><p>{parts[0]}<p>{parts[1]}</article><article><div><div><p>{parts[2]}</div></div></article>"
     assert main_text(AROUND % articles) == main_text(AROUND % f"<main>{articles}</main>") == "\n".join(parts)
 
 
