@@ -36,6 +36,8 @@ ARCHIVE_BYTES = 1 << 30
 # Records closer than GAP_BYTES are fetched by one read of at most READ_BYTES.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+# Each task reads about so much of the archives, however small the index is.
+TASK_BYTES = 32 << 20
 CAPTURED = "2024-01-01T00:00:00Z"
 
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard one for URLs
@@ -80,7 +82,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     The payload is the html in UTF-8 (NULL: empty). Of rows with equal
     payloads of at least :data:`MIN_REVISIT_BYTES` bytes, the one with the
     largest id is stored and the others are revisits of it; rows that repeat
-    that id are stored too, as are rows without an id. A task that runs again
+    that id are stored too, as are rows without an id. Other columns are ignored. A task that runs again
     writes new archives; the index lists only those of tasks that succeeded.
 
     Index columns: ``page_id``, ``url``, ``digest`` (hex SHA-1 of the
@@ -199,7 +201,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 at += rows
 
     ordered = index.select("page_id", "refers_to", "archive", "offset", "length")
-    ordered = ordered.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    total = index.agg(F.sum("length")).first()[0] or 0
+    ordered = ordered.repartitionByRange(-(-total // TASK_BYTES) or 1, "archive", "offset").sortWithinPartitions("archive", "offset")
     return ordered.mapInArrow(read, schema)
 
 

@@ -5,6 +5,7 @@ import random
 import pyarrow.fs
 from pyspark.sql import functions as F
 
+from stowage.llm import warc
 from stowage.llm.warc import parse_record, payload_report, read_records, warc_record, write_archives
 from tests.llm.rows import frame, ordered, prose
 
@@ -46,6 +47,14 @@ def test_pages_come_back_as_written(spark, tmp_path):
     assert fields["WARC-Type"] == "response" and payload == b""
 
 
+def test_tasks_follow_the_size_of_the_records(spark, tmp_path, monkeypatch):
+    rows = [(i, "u", prose(random.Random(i), 3000)) for i in range(12)]
+    index = write_archives(frame(spark, rows, PAGE), str(tmp_path))
+    monkeypatch.setattr(warc, "TASK_BYTES", index.agg(F.sum("length")).first()[0] // 5)
+    records = read_records(index, str(tmp_path))
+    assert records.select(F.spark_partition_id()).distinct().count() >= 5 and records.count() == 12
+
+
 def test_a_record_parses_back():
     digest = hashlib.sha1(b"\r\n\r\nbody").hexdigest()
     fields, payload = parse_record(warc_record(1, "http://x/ y", b"\r\n\r\nbody", digest, None))
