@@ -78,7 +78,7 @@ def to_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch(spark, "to_changelog")
     kinds = _stream(spark, tables_dir).select("_seq", "workflow_id", kind_of("_op").alias("kind"), "workflow_status")
     run_keyed_sink(kinds, "_seq", f"{root}/kinds", f"{root}/checkpoint", _KIND_SCHEMA)
-    return read_keyed(spark, f"{root}/kinds", _KIND_SCHEMA)
+    return read_keyed(spark, f"{root}/kinds", _KIND_SCHEMA, "_seq")
 
 
 TO_CHANGELOG_SQL = """

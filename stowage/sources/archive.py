@@ -204,25 +204,6 @@ def upsert_by_key(
     _replace_keys(new, target, key, schema, partition_col)
 
 
-def merge_into_table(updates: DataFrame, table_name: str, key: str, order_col: str) -> None:
-    """Keyed upsert into a catalog table whose format supports ``MERGE INTO`` (Iceberg, Delta).
-
-    The updates are reduced to the latest row per key first; a stored row is
-    replaced only by a row with a higher ``order_col``, so replays are harmless.
-    Plain Parquet tables cannot merge: use :func:`merge_latest` or
-    :func:`upsert_by_key` for those.
-    """
-    spark = updates.sparkSession
-    view = f"_stowage_updates_{abs(hash((table_name, key))) % 10**8}"
-    latest_per_key(updates, key, order_col).createOrReplaceTempView(view)
-    spark.sql(
-        f"MERGE INTO {table_name} t USING {view} s ON t.`{key}` = s.`{key}` "
-        f"WHEN MATCHED AND s.`{order_col}` > t.`{order_col}` THEN UPDATE SET * "
-        f"WHEN NOT MATCHED THEN INSERT *"
-    )
-    spark.catalog.dropTempView(view)
-
-
 def append_latest(
     updates: DataFrame,
     target: str,
@@ -251,8 +232,12 @@ def read_latest(df: DataFrame, key: str, order_col: str) -> DataFrame:
 
 
 def compact_latest(df: DataFrame, target: str, key: str, order_col: str, bucket_col: str) -> None:
-    """Rewrite a merge-on-read table (read as ``df`` from ``target``) as one row per key."""
-    overwrite_table(latest_per_key(df, key, order_col), target, bucket_col)
+    """Rewrite a merge-on-read table (read as ``df`` from ``target``) as one row per key.
+
+    Old files are replaced only once all new ones are written. No bucket loses
+    all its rows, so all are replaced.
+    """
+    _write(staged(latest_per_key(df, key, order_col)), target, "overwrite", bucket_col, dynamic=True)
 
 
 # Characters Spark escapes (as %XX) in partition folder names, and the folder of NULL values.

@@ -13,13 +13,14 @@ mirror restarts where it left off.
 
 Two write modes:
 
+* ``append`` (merge-on-read, the default): each micro-batch appends only its
+  latest image per key, at a cost proportional to the batch, whatever the
+  size of the mirror. Readers reduce to the highest ``_seq`` per key.
+  ``compact_every`` folds the table to one row per key after so many batches;
+  :func:`compact_mirror` does it at any other time;
 * ``merge`` (copy-on-write): each micro-batch rewrites the buckets it
-  touches, so the stored table always holds one row per key;
-* ``append`` (merge-on-read): each micro-batch appends only its latest image
-  per key, at a cost proportional to the batch; readers reduce to the
-  highest ``_seq`` per key and :func:`compact_mirror` folds the table when
-  convenient. This is the mode for a large mirror whose batches touch
-  keys all over the table.
+  touches, so the stored table always holds one row per key and can be read
+  as it is. For small mirrors, or changes that stay within few buckets.
 """
 
 from __future__ import annotations
@@ -77,8 +78,13 @@ def mirror_rows(changes: DataFrame, spec: TableSpec, zone: str = LOCAL_ZONE, rou
 
 
 def batch_applier(spec: TableSpec, target: str, buckets: int = 64, zone: str = LOCAL_ZONE,
-                  round_doubles: bool = True, mode: str = "merge") -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that applies one micro-batch to the mirror at ``target``."""
+                  round_doubles: bool = True, mode: str = "append",
+                  compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that applies one micro-batch to the mirror at ``target``.
+
+    In ``append`` mode, every ``compact_every``-th batch folds the table afterwards. That costs
+    as much as the table is large, so it should be rare.
+    """
     schema = mirror_schema(spec, round_doubles)
     write = {"merge": merge_latest, "append": append_latest}[mode]
 
@@ -86,16 +92,18 @@ def batch_applier(spec: TableSpec, target: str, buckets: int = 64, zone: str = L
         # The writer reduces to the latest image per key itself, in one shuffle.
         images = archive_shape(after_images(batch), spec, round_doubles=round_doubles, zone=zone, keep=(SEQ,))
         write(images, target, spec.archive_name(spec.key), SEQ, schema, BUCKET, buckets)
+        if mode == "append" and compact_every and (epoch_id + 1) % compact_every == 0:
+            compact_mirror(batch.sparkSession, target, spec, round_doubles)
 
     return apply
 
 
 def run_mirror(stream: DataFrame, spec: TableSpec, target: str, checkpoint: str, buckets: int = 64,
                zone: str = LOCAL_ZONE, available_now: bool = True, processing_time: str = "3 seconds",
-               round_doubles: bool = True, mode: str = "merge") -> StreamingQuery:
+               round_doubles: bool = True, mode: str = "append", compact_every: int | None = None) -> StreamingQuery:
     """Start the retaining mirror of ``stream`` into ``target``; waits for the end when ``available_now``."""
     writer = (
-        stream.writeStream.foreachBatch(batch_applier(spec, target, buckets, zone, round_doubles, mode))
+        stream.writeStream.foreachBatch(batch_applier(spec, target, buckets, zone, round_doubles, mode, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -106,7 +114,7 @@ def run_mirror(stream: DataFrame, spec: TableSpec, target: str, checkpoint: str,
 
 
 def read_mirror(spark: SparkSession, target: str, spec: TableSpec, round_doubles: bool = True,
-                mode: str = "merge") -> DataFrame:
+                mode: str = "append") -> DataFrame:
     """The mirror's rows (without its bucket column); empty when nothing was applied yet.
 
     In ``append`` mode the stored rows are reduced to the highest ``_seq`` per key.
@@ -131,10 +139,10 @@ def compact_mirror(spark: SparkSession, target: str, spec: TableSpec, round_doub
 
 def run_keyed_sink(stream: DataFrame, key: str, target: str, checkpoint: str, schema: T.StructType,
                    buckets: int = 16, available_now: bool = True) -> StreamingQuery:
-    """Write a stream so each ``key`` is stored once (replays collapse); the highest ``_seq`` wins."""
+    """Append a stream's rows, of each batch one per ``key``; :func:`read_keyed` gives each key once."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_latest(batch, target, key, SEQ, schema, BUCKET, buckets)
+        append_latest(batch, target, key, SEQ, schema, BUCKET, buckets)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
@@ -144,14 +152,13 @@ def run_keyed_sink(stream: DataFrame, key: str, target: str, checkpoint: str, sc
     return q
 
 
-def read_keyed(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+def read_keyed(spark: SparkSession, target: str, schema: T.StructType, key: str) -> DataFrame:
+    """What :func:`run_keyed_sink` wrote: per ``key`` the row with the highest ``_seq``, so replays collapse."""
     full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
     df = read_partitioned(spark, target, full)
     if df is None:
         return spark.createDataFrame([], schema)
-    return df.select(*[f.name for f in schema.fields])
-
-
+    return read_latest(df.select(*[f.name for f in schema.fields]), key, SEQ)
 
 
 def mirror_lag(changes: DataFrame, mirror: DataFrame, spec: TableSpec) -> DataFrame:

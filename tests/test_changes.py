@@ -71,15 +71,35 @@ def test_mirror_same_for_any_batch_split(spark, sf01, tmp_path):
 def test_append_mode_mirror_equals_merge_mode(spark, sf01, tmp_path):
     from stowage.streaming.cdc import compact_mirror
 
-    folder = os.path.join(sf01)
-    stream = change_stream(spark, folder, CHANGE_SCHEMA, file_glob="workflow_changes.parquet")
-    target = str(tmp_path / "mirror")
-    run_mirror(stream, WORKFLOW, target, str(tmp_path / "ckpt"), buckets=8, mode="append")
-    run_mirror(stream, WORKFLOW, target, str(tmp_path / "ckpt2"), buckets=8, mode="append")  # a full replay
-    appended = read_mirror(spark, target, WORKFLOW, mode="append")
-    whole = c.cdc_mirror(spark, sf01)
-    assert appended.exceptAll(whole).count() == 0 and whole.exceptAll(appended).count() == 0
+    stream = change_stream(spark, sf01, CHANGE_SCHEMA, file_glob="workflow_changes.parquet")
+    target, other = str(tmp_path / "mirror"), str(tmp_path / "other")
+    run_mirror(stream, WORKFLOW, target, str(tmp_path / "ckpt"), buckets=8)
+    run_mirror(stream, WORKFLOW, target, str(tmp_path / "ckpt2"), buckets=8)  # a full replay
+    run_mirror(stream, WORKFLOW, other, str(tmp_path / "ckpt3"), buckets=8, mode="merge")
+    appended, merged = read_mirror(spark, target, WORKFLOW), read_mirror(spark, other, WORKFLOW, mode="merge")
+    assert appended.exceptAll(merged).count() == 0 and merged.exceptAll(appended).count() == 0
     compact_mirror(spark, target, WORKFLOW)
-    folded = read_mirror(spark, target, WORKFLOW)
-    assert folded.count() == whole.count()
-    assert folded.exceptAll(whole).count() == 0
+    folded = read_mirror(spark, target, WORKFLOW, mode="merge")
+    assert folded.count() == merged.count()
+    assert folded.exceptAll(merged).count() == 0
+
+
+def test_a_batch_writes_its_changes_and_not_the_table(spark, sf01, tmp_path):
+    target, landing = str(tmp_path / "mirror"), str(tmp_path / "landing")
+    changes = table(spark, sf01, "workflow_changes")
+    inserts = changes.where("_op = '+I'")
+    inserts.coalesce(1).write.parquet(f"{landing}/1")
+    stream = change_stream(spark, f"{landing}/*", CHANGE_SCHEMA, max_files_per_trigger=1)
+    run_mirror(stream, WORKFLOW, target, str(tmp_path / "ckpt"), buckets=4, compact_every=3)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "mirror").rglob("*.parquet")}
+    for batch in (2, 3):
+        changes.where("_op = '+U'").limit(5).coalesce(1).write.parquet(f"{landing}/{batch}")
+        run_mirror(stream, WORKFLOW, target, str(tmp_path / "ckpt"), buckets=4, compact_every=3)
+        after = {p: p.stat().st_mtime_ns for p in (tmp_path / "mirror").rglob("*.parquet")}
+        if batch == 2:  # the old files are there untouched, the new ones hold the changes
+            assert before.items() <= after.items()
+            added = spark.read.parquet(*(str(p) for p in after.keys() - before.keys()))
+            assert 0 < added.count() <= 5
+    # The third batch folded the table.
+    assert not before.keys() & after.keys()
+    assert spark.read.parquet(target).count() == inserts.select("workflow_id").distinct().count()
