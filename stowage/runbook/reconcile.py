@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from stowage.functions.numbers import round_half_away_to_int
 from stowage.functions.times import instant_to_local
+from stowage.operators.hash_tree import compare_by_hash_tree
 from stowage.operators.reconcile import FieldPair, compare_rows
 from stowage.operators.selection import children_of, in_range
 from stowage.plans.dedupe import dedupe_archive as rewrite_deduped
@@ -47,6 +48,18 @@ def reconcile_child_rows(spark: SparkSession, tables_dir: str, start=D(2023, 11,
     return compare_rows(source, archive, RESULT.key, field_pairs(RESULT, zone))
 
 
+def reconcile_by_hash_tree(spark: SparkSession, tables_dir: str, start=D(2023, 11, 1), end=D(2023, 12, 21),
+                           zone: str = LOCAL_ZONE) -> DataFrame:
+    """The findings of :func:`reconcile_child_rows`; only rows of days and key slices whose hashes differ are compared."""
+    parents = in_range(table(spark, tables_dir, "workflow"), WORKFLOW.time_col, start, end)
+    parents = parents.select(WORKFLOW.key, F.col(WORKFLOW.time_col).cast("date").alias(ARCHIVE_DATE))
+    source = children_of(table(spark, tables_dir, "task_result"), parents, FAMILY, {ARCHIVE_DATE: ARCHIVE_DATE})
+    archive = table(spark, tables_dir, "result_archive").where(
+        (F.col(ARCHIVE_DATE) >= F.lit(start)) & (F.col(ARCHIVE_DATE) < F.lit(end))
+    )
+    return compare_by_hash_tree(source, archive, RESULT.key, field_pairs(RESULT, zone), ARCHIVE_DATE)
+
+
 def reconcile_parent_rows(spark: SparkSession, tables_dir: str, start=D(2023, 11, 1), end=D(2023, 12, 21),
                           zone: str = LOCAL_ZONE) -> DataFrame:
     """Every finding between source parents and the parent archive; ``_tag`` against ``tag``, ttl rounded."""

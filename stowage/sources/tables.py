@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowage.spec import ARCHIVE_DATE, CHANGE_SCHEMA, COPY_LEDGER_SCHEMA, RESULT_SCHEMA, WORKFLOW_SCHEMA
+from stowage.spec import ARCHIVE_DATE, CHANGE_SCHEMA, COPY_LEDGER_SCHEMA, RESULT_CHANGE_SCHEMA, RESULT_SCHEMA, WORKFLOW_SCHEMA
 
 _DECLARED = {
     "workflow": WORKFLOW_SCHEMA,
     "task_result": RESULT_SCHEMA,
     "workflow_changes": CHANGE_SCHEMA,
+    "task_result_changes": RESULT_CHANGE_SCHEMA,
     "copy_ledger": COPY_LEDGER_SCHEMA,
 }
 

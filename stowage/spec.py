@@ -42,7 +42,8 @@ RESULT_FIELDS = [
     ("error_details", _S), ("error_stage", _S), ("error_type", _S),
 ]
 
-CHANGE_FIELDS = [("_seq", T.LongType()), ("_op", _S), ("_ts", _NTZ)] + WORKFLOW_FIELDS
+_CHANGE = [("_seq", T.LongType()), ("_op", _S), ("_ts", _NTZ)]
+CHANGE_FIELDS = _CHANGE + WORKFLOW_FIELDS
 
 COPY_LEDGER_FIELDS = [
     ("attempt_id", T.LongType()), ("table_name", _S), ("window_start", _NTZ),
@@ -53,6 +54,7 @@ COPY_LEDGER_FIELDS = [
 WORKFLOW_SCHEMA = _struct(WORKFLOW_FIELDS)
 RESULT_SCHEMA = _struct(RESULT_FIELDS)
 CHANGE_SCHEMA = _struct(CHANGE_FIELDS)
+RESULT_CHANGE_SCHEMA = _struct(_CHANGE + RESULT_FIELDS)
 COPY_LEDGER_SCHEMA = _struct(COPY_LEDGER_FIELDS)
 
 
