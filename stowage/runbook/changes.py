@@ -17,7 +17,7 @@ from stowage.operators.changelog import (
 )
 from stowage.runbook.common import scratch, table
 from stowage.sources.tables import is_folder, table_path
-from stowage.spec import CHANGE_SCHEMA, WORKFLOW
+from stowage.spec import CHANGE_SCHEMA, RESULT_CHANGE_SCHEMA, WORKFLOW
 from stowage.streaming.cdc import (
     change_stream,
     read_keyed,
@@ -38,20 +38,23 @@ def mirror_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(MIRROR_BUCKETS, "16"))
 
 
-def _stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored change log as a stream, whether it is one file or a folder of files."""
-    path = table_path(tables_dir, CHANGES)
+_SCHEMAS = {CHANGES: CHANGE_SCHEMA, "task_result_changes": RESULT_CHANGE_SCHEMA}
+
+
+def stored_stream(spark: SparkSession, tables_dir: str, name: str = CHANGES) -> DataFrame:
+    """A stored change log as a stream, whether it is one file or a folder of files."""
+    path = table_path(tables_dir, name)
     if is_folder(spark, path):
-        return change_stream(spark, path, CHANGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+        return change_stream(spark, path, _SCHEMAS[name])
     # A stream reads folders only: name the file within its folder.
-    folder, name = os.path.split(path)
-    return change_stream(spark, folder, CHANGE_SCHEMA, file_glob=name, max_files_per_trigger=max_files_per_trigger)
+    folder, file = os.path.split(path)
+    return change_stream(spark, folder, _SCHEMAS[name], file_glob=file)
 
 
 def cdc_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change log read as a stream under its declared schema, every stored row, into a file sink."""
     root = scratch(spark, "cdc_source")
-    run_to_files(_stream(spark, tables_dir), f"{root}/changes", f"{root}/checkpoint")
+    run_to_files(stored_stream(spark, tables_dir), f"{root}/changes", f"{root}/checkpoint")
     return spark.read.schema(CHANGE_SCHEMA).parquet(f"{root}/changes")
 
 
@@ -61,7 +64,7 @@ CDC_SOURCE_SQL = "SELECT * FROM workflow_changes"
 def drop_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change stream without delete rows; update-before rows pass."""
     root = scratch(spark, "drop_deletes")
-    run_to_files(without_deletes(_stream(spark, tables_dir)), f"{root}/changes", f"{root}/checkpoint")
+    run_to_files(without_deletes(stored_stream(spark, tables_dir)), f"{root}/changes", f"{root}/checkpoint")
     return spark.read.schema(CHANGE_SCHEMA).parquet(f"{root}/changes")
 
 
@@ -76,7 +79,7 @@ _KIND_SCHEMA = T.StructType([
 def to_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change rows as kind-tagged rows (insert, update_before, update_after, delete), one per ``_seq``."""
     root = scratch(spark, "to_changelog")
-    kinds = _stream(spark, tables_dir).select("_seq", "workflow_id", kind_of("_op").alias("kind"), "workflow_status")
+    kinds = stored_stream(spark, tables_dir).select("_seq", "workflow_id", kind_of("_op").alias("kind"), "workflow_status")
     run_keyed_sink(kinds, "_seq", f"{root}/kinds", f"{root}/checkpoint", _KIND_SCHEMA)
     return read_keyed(spark, f"{root}/kinds", _KIND_SCHEMA, "_seq")
 
@@ -92,7 +95,7 @@ FROM workflow_changes
 def cdc_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The retaining parent mirror kept current from the change stream; deleted keys keep their last image."""
     root = scratch(spark, "cdc_mirror")
-    run_mirror(_stream(spark, tables_dir), WORKFLOW, f"{root}/mirror", f"{root}/checkpoint", buckets=mirror_buckets(spark))
+    run_mirror(stored_stream(spark, tables_dir), WORKFLOW, f"{root}/mirror", f"{root}/checkpoint", buckets=mirror_buckets(spark))
     return read_mirror(spark, f"{root}/mirror", WORKFLOW)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["workflow", "task_result", "workflow_changes", "workflow_archive", "result_archive", "copy_ledger", "copy_runs"]
+TABLES = ["workflow", "task_result", "workflow_changes", "workflow_archive", "result_archive", "copy_ledger", "copy_runs", "task_result_changes"]
 
 
 def data_root() -> str:
