@@ -10,7 +10,8 @@ reports the failure, and the run ledger keeps it so that a later run redoes
 that hour.
 
 The ledger has one row per table and hour: ``table_name, window_start,
-window_end, status ('ok' | 'empty' | 'failed'), rows_written``.
+window_end, status ('ok' | 'empty' | 'failed'), rows_written``. The caller of a
+run also gets ``rows_rejected``.
 """
 
 from __future__ import annotations
@@ -129,11 +130,13 @@ def _ledger_part(spine: DataFrame, name: str, counts: DataFrame, hours: DataFram
         spine = spine.join(hours.select("window_start"), "window_start", "left_semi")
     j = spine.join(counts.withColumnRenamed(HOUR, "window_start"), "window_start", "left")
     rows = F.coalesce(F.col("_rows"), F.lit(0))
-    broken = (F.coalesce(F.col("_broken"), F.lit(0)) > 0) if can_fail else F.lit(False)
+    rejected = F.coalesce(F.col("_broken"), F.lit(0)) if can_fail else F.lit(0)
+    broken = rejected > 0
     return j.select(
         F.lit(name).alias("table_name"), "window_start", "window_end",
         F.when(broken, "failed").when(rows == 0, "empty").otherwise("ok").alias("status"),
         F.when(broken, F.lit(0)).otherwise(rows).cast("long").alias("rows_written"),
+        rejected.cast("long").alias("rows_rejected"),
     )
 
 
@@ -143,7 +146,7 @@ def ledger_rows(spark, rel: Relation, start, end, parent_counts: DataFrame | Non
 
     A child hour is ``failed`` when it holds a row breaking a required
     column (it then counts no rows, as it has to be copied again), ``empty``
-    without rows, else ``ok``.
+    without rows, else ``ok``. ``rows_rejected`` counts the rows that broke a column.
     """
     spine = hour_spine(spark, start, end).select("window_start", "window_end")
     hours = hours or {}
@@ -166,9 +169,9 @@ def backfill(parents: DataFrame, children: DataFrame, rel: Relation, start, end,
 
     ``hours`` optionally maps a ledger table name (``'result'``/``'workflow'``)
     to the parent hours to copy for it (e.g. only pending hours). Returns the
-    staged run ledger; it is appended to ``targets.ledger`` after both tables
-    are written. Failed hours and rejected children are logged as a warning;
-    with ``raise_on_failure`` such a run raises :class:`BackfillFailed` after
+    staged run ledger with the number of rejected children per hour; without
+    that number it is appended to ``targets.ledger`` after both tables are
+    written. With ``raise_on_failure`` a run with failed hours raises :class:`BackfillFailed` after
     writing everything else.
     """
     spark = parents.sparkSession
@@ -187,7 +190,7 @@ def backfill(parents: DataFrame, children: DataFrame, rel: Relation, start, end,
         parent_counts = p.groupBy(HOUR).agg(F.count(F.lit(1)).cast("long").alias("_rows"))
     ledger = staged(ledger_rows(spark, rel, start, end, parent_counts, child_stats, hours))
     if targets.ledger:
-        ledger.write.mode("append").parquet(targets.ledger)
+        ledger.drop("rows_rejected").write.mode("append").parquet(targets.ledger)
     if raise_on_failure:
         failed_n = ledger.where(F.col("status") == "failed").count()
         if failed_n:

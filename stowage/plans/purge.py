@@ -31,7 +31,7 @@ from stowage.functions.times import aged_window, midnight, wall_time
 from stowage.operators.selection import bounded_broadcast, in_range, keep_children_of, orphans
 from stowage.session import staged
 from stowage.sources.jdbc import delete_in_statement, execute_in_transaction, identifier_quoter
-from stowage.sources.store import ParquetStore
+from stowage.sources.store import DAY, ParquetStore
 from stowage.spec import Relation
 
 
@@ -84,22 +84,29 @@ def purge_children(store: ParquetStore, rel: Relation, child_keys: DataFrame, dr
     fixed = staged(child_keys.select(ck).distinct())
     deleted = staged(store.read(rel.child.name).join(fixed, ck, "left_semi").select(
         F.lit(rel.child.name).alias("table"), F.col(ck).alias("key"), F.col(rel.foreign_key).alias("workflow_id"),
+        store.day_of(rel.child.name).alias(DAY),
     ))
     if not dry_run:
-        store.delete_matching(rel.child.name, ck, fixed)
-    return deleted
+        store.delete_matching(rel.child.name, ck, fixed, _days(deleted, rel.child.name))
+    return deleted.drop(DAY)
 
 
-def doomed_rows(parents: DataFrame, children: DataFrame, keys: DataFrame, rel: Relation) -> DataFrame:
-    """The rows a cascading delete of ``keys`` removes: ``table, key, workflow_id``."""
+def _days(deleted: DataFrame, table: str) -> list:
+    """The days under which the deleted rows of ``table`` are stored."""
+    return [r[0] for r in deleted.where(F.col("table") == table).select(DAY).distinct().collect()]
+
+
+def doomed_rows(store: ParquetStore, keys: DataFrame, rel: Relation) -> DataFrame:
+    """The rows a cascading delete of ``keys`` removes: ``table, key, workflow_id`` and the day each is stored under."""
+    parents, children = store.read(rel.parent.name), store.read(rel.child.name)
     kids = keep_children_of(children, keys, rel).select(
         F.lit(rel.child.name).alias("table"), F.col(rel.child.key).alias("key"),
-        F.col(rel.foreign_key).alias("workflow_id"),
+        F.col(rel.foreign_key).alias("workflow_id"), store.day_of(rel.child.name).alias(DAY),
     )
     parent_keys, _ = bounded_broadcast(keys.select(rel.parent.key))
     pars = parents.join(parent_keys, rel.parent.key, "left_semi").select(
         F.lit(rel.parent.name).alias("table"), F.col(rel.parent.key).alias("key"),
-        F.col(rel.parent.key).alias("workflow_id"),
+        F.col(rel.parent.key).alias("workflow_id"), store.day_of(rel.parent.name).alias(DAY),
     )
     return kids.unionByName(pars)
 
@@ -108,15 +115,15 @@ def purge(store: ParquetStore, rel: Relation, keys: DataFrame, dry_run: bool = F
     """Delete the parents ``keys`` and their children from ``store``; children first.
 
     Returns the staged deleted rows (what would be deleted, with ``dry_run``).
+    Each table is scanned once to find them; only the days that they lie in are
+    read again.
     """
-    parents = store.read(rel.parent.name)
-    children = store.read(rel.child.name)
     fixed = staged(keys.select(rel.parent.key).distinct())
-    deleted = staged(doomed_rows(parents, children, fixed, rel))
+    deleted = staged(doomed_rows(store, fixed, rel))
     if not dry_run:
-        store.delete_matching(rel.child.name, rel.foreign_key, fixed)
-        store.delete_matching(rel.parent.name, rel.parent.key, fixed)
-    return deleted
+        store.delete_matching(rel.child.name, rel.foreign_key, fixed, _days(deleted, rel.child.name))
+        store.delete_matching(rel.parent.name, rel.parent.key, fixed, _days(deleted, rel.parent.name))
+    return deleted.drop(DAY)
 
 
 def purge_jdbc(keys: DataFrame, rel: Relation, url: str, parent_table: str, child_table: str,

@@ -89,17 +89,23 @@ BACKFILL_PARENTS_SQL = _parent_archive_sql(
 )
 
 
+def copy_children(spark: SparkSession, tables_dir: str, start=D(2023, 12, 5), through=D(2023, 12, 6)) -> tuple[DataFrame, DataFrame]:
+    """:func:`backfill_children`, with the hours that failed: ``window_start, window_end, rows_rejected``."""
+    lo, hi = through_window(start, through)
+    targets = _targets(spark, "backfill_children")
+    ledger = backfill(table(spark, tables_dir, "workflow"), table(spark, tables_dir, "task_result"), FAMILY, lo, hi, targets,
+                      copy_children=True, copy_parents=False)
+    failed = ledger.where(F.col("status") == "failed").select("window_start", "window_end", "rows_rejected")
+    return _read_children(spark, targets.children), failed
+
+
 def backfill_children(spark: SparkSession, tables_dir: str, start=D(2023, 12, 5), through=D(2023, 12, 6)) -> DataFrame:
     """Copy children of parents created in a local date range (by parent time) into a child archive.
 
-    A child with a NULL required column is not written and fails its hour,
-    which the run logs and marks in its ledger.
+    A child with a NULL required column is not written and fails its hour.
+    :func:`copy_children` also returns those hours.
     """
-    lo, hi = through_window(start, through)
-    targets = _targets(spark, "backfill_children")
-    backfill(table(spark, tables_dir, "workflow"), table(spark, tables_dir, "task_result"), FAMILY, lo, hi, targets,
-             copy_children=True, copy_parents=False)
-    return _read_children(spark, targets.children)
+    return copy_children(spark, tables_dir, start, through)[0]
 
 
 BACKFILL_CHILDREN_SQL = _child_archive_sql(

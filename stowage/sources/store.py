@@ -65,19 +65,25 @@ class ParquetStore:
             rows.write.mode("append").parquet(self.path(name))
         return rows
 
-    def delete_matching(self, name: str, column: str, keys: DataFrame) -> None:
+    def day_of(self, name: str) -> F.Column:
+        """The day under which a row of ``name`` is stored; NULL for a table without days."""
+        return F.to_date(F.col(self.partitioned[name])) if name in self.partitioned else F.lit(None).cast("date")
+
+    def delete_matching(self, name: str, column: str, keys: DataFrame, days: list | None = None) -> None:
         """Delete the rows whose ``column`` equals a value of ``keys`` (one column; NULLs never match).
 
         On a day-partitioned table only the days holding such rows are read
         and rewritten (dynamic partition overwrite); a day that loses all its
-        rows is replaced by an empty partition.
+        rows is replaced by an empty partition. Who knows the ``days`` that hold
+        such rows names them, which saves a scan of the table.
         """
         keyset = self._keyset(keys, column)
         if name not in self.partitioned:
             self.rewrite(name, self.read(name).join(keyset, column, "left_anti"))
             return
         stored = self._stored(name)
-        days = [r[0] for r in self._days_holding(name, column, keyset).collect()]
+        if days is None:
+            days = [r[0] for r in self._days_holding(name, column, keyset).collect()]
         if not days:
             return
         present = [d for d in days if d is not None]

@@ -57,6 +57,15 @@ def test_broken_child_fails_its_parent_hour(spark, sf01):
     assert {r.h for r in broken_hours} & failed
 
 
+def test_failed_hours_and_rejected_children_are_returned(spark, sf01):
+    archive, failed = copies.copy_children(spark, sf01)
+    parents = table(spark, sf01, "workflow").where("create_time >= '2023-12-05' AND create_time < '2023-12-07'")
+    due = table(spark, sf01, "task_result").join(parents.select(F.col("workflow_id").alias("workflow_id_id")), "workflow_id_id")
+    hours = failed.collect()
+    assert hours and all(r["window_end"] - r["window_start"] == dt.timedelta(hours=1) and r["rows_rejected"] > 0 for r in hours)
+    assert archive.count() + sum(r["rows_rejected"] for r in hours) == due.count()
+
+
 def test_other_days_untouched_by_window_replacement(spark, sf01):
     before = table(spark, sf01, "result_archive")
     after = copies.replace_window(spark, sf01)

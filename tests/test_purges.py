@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stowage.plans.purge import archived_orphans, keys_in_range, purge, purge_children
 from stowage.runbook import purges as p
@@ -125,3 +126,14 @@ def test_finding_touched_days_filters_the_store_in_place(spark, sf01, tmp_path):
     plan = days._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert days.count() > 0
+
+
+def test_a_purge_searches_the_store_once(spark, sf01, tmp_path, monkeypatch):
+    store = ParquetStore.copy_of(spark, sf01, ["workflow", "task_result"], str(tmp_path / "store"),
+                                 {"workflow": "create_time", "task_result": "create_time"})
+    monkeypatch.setattr(ParquetStore, "_days_holding", None)  # the second search for the days of deleted rows
+    before = {name: store.read(name).count() for name in ("workflow", "task_result")}
+    deleted = purge(store, FAMILY, keys_in_range(store.read("workflow"), FAMILY, T(2023, 11, 1), T(2023, 11, 3, 7, 30)))
+    assert deleted.columns == ["table", "key", "workflow_id"]
+    for name, n in before.items():
+        assert store.read(name).count() == n - deleted.where(F.col("table") == name).count() < n

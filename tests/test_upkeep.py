@@ -32,8 +32,10 @@ def test_catalog_tables_grow_once(spark, sf01):
     assert u.archive_to_catalog(spark, sf01).count() == u.archive_to_catalog(spark, sf01).count()
 
 
+@pytest.mark.parametrize("group", [2, 20])
 @pytest.mark.parametrize("stops", [(None,), (1, None), (3, 2, None)])
-def test_pages_are_the_same_wherever_the_copy_stops(spark, sf01, tmp_path, stops):
+def test_pages_are_the_same_wherever_the_copy_stops(spark, sf01, tmp_path, stops, monkeypatch, group):
+    monkeypatch.setattr("stowage.plans.pages.GROUP_PAGES", group)
     rows = table(spark, sf01, "workflow"), table(spark, sf01, "task_result")
     window = dt.datetime(2023, 12, 5, 0, 12, 9), dt.datetime(2023, 12, 5, 0, 12, 11)
     target, ledger = str(tmp_path / "archive"), str(tmp_path / "ledger")
