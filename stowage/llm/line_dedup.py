@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.llm.common import SPACES, ascii_lower, free_name, let, saved
+from stowage.session import work_dir
 from stowage.sources.tables import read_table
 
 MIN_KEY_CHARS = 10
@@ -38,7 +39,7 @@ def line_key(line: Column) -> Column:
 class LineRuns:
     """The keys of all lines seen so far, each with the document that holds it first.
 
-    Runs are tables in the session's warehouse, which all executors share.
+    Runs are tables of a database of their own in the shared working folder.
     """
 
     def __init__(self, spark: SparkSession, keys: int, fan_in: int = FAN_IN):
@@ -47,6 +48,8 @@ class LineRuns:
         self.fan_in = fan_in
         self.buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + keys // BUCKET_KEYS)
         self.levels: list[list[str]] = []
+        self.database = f"line_runs_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE DATABASE {self.database} LOCATION '{work_dir(spark, 'line-runs')}'")
 
     def add(self, lines: DataFrame) -> DataFrame:
         """Take in a batch of lines (``h1``, ``h2``, ``doc_id``); return those that are not their key's first.
@@ -63,16 +66,15 @@ class LineRuns:
         return lines.join(run, [*_KEY, "doc_id"], "left_anti")
 
     def drop(self) -> None:
-        """Delete the runs."""
-        for run in self._runs():
-            self.spark.sql(f"DROP TABLE {run}")
+        """Delete the runs and their database."""
+        self.spark.sql(f"DROP DATABASE {self.database} CASCADE")
         self.levels = []
 
     def _runs(self) -> list[str]:
         return [run for level in self.levels for run in level]
 
     def _write(self, keys: DataFrame, level: int) -> str:
-        run = f"line_run_{uuid.uuid4().hex}"
+        run = f"{self.database}.run_{uuid.uuid4().hex}"
         # A task for each bucket: a run has one sorted file per bucket.
         keys.repartition(self.buckets, *_KEY).write.bucketBy(self.buckets, *_KEY).sortBy(*_KEY).saveAsTable(run)
         while len(self.levels) <= level:

@@ -1,10 +1,12 @@
 import hashlib
+import os
 
 from pyspark.sql import functions as F
 
 from stowage.llm import line_dedup
 from stowage.llm.common import saved
 from stowage.llm.line_dedup import LineRuns, drop_repeated_lines
+from stowage.session import checkpoint_root
 from tests.llm.rows import documents, frame, ordered
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -58,8 +60,13 @@ def test_runs_are_merged_level_by_level(spark):
         later = runs.add(lines)
         assert [r["h1"] for r in later.collect()] == ([batch] if batch else [])
     assert sum(map(len, runs.levels)) < 5
+    folder = spark.catalog.getDatabase(runs.database).locationUri
+    assert f"{checkpoint_root(spark)}/" in folder
+    files = spark.table(runs.levels[0][0] if runs.levels[0] else runs.levels[1][0]).inputFiles()
+    assert files and all(checkpoint_root(spark).partition(":")[2] in f for f in files)
     runs.drop()
-    assert runs.levels == []
+    assert runs.levels == [] and not spark.catalog.databaseExists(runs.database)
+    assert not os.path.exists(folder.partition(":")[2])
 
 
 def test_empty_table_and_clashing_columns(spark):
