@@ -11,12 +11,14 @@ from stowage.llm.common import saved
 def _linked_to_least(links: DataFrame, larger_only: bool) -> DataFrame:
     """Replace each node's links by links to the least node it knows.
 
-    The least neighbour is found per task before the shuffle, so a node with
-    very many links costs its neighbours one join and nothing more.
+    The least neighbour is found per task before the shuffle. It is stored
+    before it meets the links, so that both sides of the join are plain reads and
+    adaptive execution can split the links of a node that has very many.
     """
     near = links if larger_only else links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     # near: every node a with its neighbours b; with larger_only, a > b throughout.
     least = near.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    least = saved(least, "least-neighbours")
     joined = near.join(least, "a")
     if larger_only:
         moved = joined.where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))

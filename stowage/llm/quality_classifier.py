@@ -164,7 +164,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     ``labels`` has ``doc_id`` and ``label`` (1: good). Scores run from 0 to 1,
     higher for better documents; ``predicted`` is 1 from :data:`MIN_SCORE` on.
     ``held_out`` marks documents whose labels are never learnt from. Only the
-    text counts: NULL and empty texts score like each other, repeated rows alike. Without
+    text counts: NULL and empty texts score like each other, repeated rows alike, and
+    further columns are ignored. An empty table gives no rows. Without
     any label to learn from, every score is 0.5.
     """
     described = saved(docs.select(F.col(doc_id).alias("doc_id"), statistics_of(F.col(text)).alias("statistics")), "text-statistics")

@@ -102,9 +102,8 @@ class ToxicityChain:
         return out
 
 
-def fit_chain(terms: list[str], words: np.ndarray, targets: dict[str, np.ndarray]) -> ToxicityChain:
-    """Fit a model per category, in order."""
-    folds = np.arange(len(words)) % FOLDS
+def fit_chain(terms: list[str], words: np.ndarray, targets: dict[str, np.ndarray], folds: np.ndarray) -> ToxicityChain:
+    """Fit a model per category, in order. ``folds`` numbers the part, below :data:`FOLDS`, that each row belongs to."""
     earlier: list[np.ndarray] = []
     weights = {}
     for name, y in targets.items():
@@ -162,7 +161,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str
     # The draw is bounded, so it can be sent to the documents instead of shuffling them.
     drawn = saved(drawn.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(TRAINING_DOCUMENTS), "drawn-labels")
     sample = saved(
-        docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", *categories), "training-documents"
+        docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id")).select(
+            F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int").alias("fold"), "text", *categories
+        ),
+        "training-documents",
     )
     terms = telling_terms(sample, last)
     finder = TermFinder(terms)
@@ -170,9 +172,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             has = [sorted(finder.find(t)) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(has, pa.list_(pa.int32())), *batch.columns[2:]], names=["has", *categories])
+            columns = [batch.column(n) for n in ("fold", *categories)]
+            yield pa.RecordBatch.from_arrays([pa.array(has, pa.list_(pa.int32())), *columns], names=["has", "fold", *categories])
 
-    rows = sample.mapInArrow(found, ", ".join(["has array<int>", *(f"{n} int" for n in categories)])).collect()
+    rows = sample.mapInArrow(found, ", ".join(["has array<int>", *(f"{n} int" for n in ("fold", *categories))])).collect()
     targets = {n: np.array([r[n] for r in rows], dtype=float) for n in categories}
     if not rows or targets[last].min() == targets[last].max():
         return None
@@ -180,13 +183,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str
     words[:, -1] = 1
     for row, r in zip(words, rows, strict=True):
         row[r["has"]] = 1
-    return fit_chain(terms, words, targets)
+    return fit_chain(terms, words, targets, np.array([r["fold"] for r in rows]))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str] = CATEGORIES) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id`` and the probability of each category.
 
-    NULL and empty texts have no words and score as such; repeated rows score alike. If the labels
+    NULL and empty texts have no words and score as such; repeated rows score alike; further
+    columns are ignored. An empty table gives no rows. If the labels
     teach nothing (none, or all the same), every probability is 0.
     """
     docs = docs.select("doc_id", "text")

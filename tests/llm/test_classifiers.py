@@ -70,11 +70,21 @@ def test_labels_that_teach_nothing(spark):
         assert {r["toxic"] for r in score_toxicity(frame(spark, documents()), known).collect()} == {0.0}
 
 
+def test_clashing_columns_and_empty_tables(spark):
+    labels = spark.createDataFrame([(i, i % 2, int(i % 3 == 0)) for i in range(40)], "doc_id long, quality int, toxic int")
+    docs = frame(spark, documents()).withColumnsRenamed({"lang": "toxic", "source": "fold", "n_chars": "statistics"})
+    assert score_toxicity(docs, labels).count() == docs.count()
+    assert score_toxicity(docs.limit(0), labels).count() == 0
+    good = labels.select("doc_id", labels["quality"].alias("label"))
+    assert score_quality(docs, good).count() == docs.count()
+    assert score_quality(docs.limit(0), good).count() == 0
+
+
 def test_later_models_use_earlier_probabilities():
     draw = np.random.default_rng(5)
     words_seen = np.column_stack([draw.integers(0, 2, (400, 3)), np.ones(400)]).astype(float)
     first = words_seen[:, 0]
-    chain = fit_chain(["a", "b", "c"], words_seen, {"first": first, "second": first * words_seen[:, 1]})
+    chain = fit_chain(["a", "b", "c"], words_seen, {"first": first, "second": first * words_seen[:, 1]}, np.arange(400) % 4)
     assert len(chain.weights["second"]) == len(chain.weights["first"]) + 1
     out = chain.probabilities(words_seen)
     assert ((out["second"] > 0.5) == (first * words_seen[:, 1] > 0.5)).all()
