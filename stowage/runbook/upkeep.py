@@ -11,10 +11,12 @@ from stowage.functions.times import hour_start, instant_to_local
 from stowage.operators.changelog import DELETE, OP, SEQ, TS, after_images
 from stowage.operators.conform import archive_shape
 from stowage.plans.backfill import PARENT_TIME, child_schema, family_rows, parent_schema
+from stowage.plans.compact import compact, partition_files
 from stowage.plans.ledger import DONE
 from stowage.plans.pages import copy_pages
 from stowage.plans.purge import keys_in_range, purge
 from stowage.plans.repair import repair_archive as repair
+from stowage.plans.unify import unify
 from stowage.runbook.common import D, T, scratch, table
 from stowage.sources.archive import latest_per_key
 from stowage.sources.store import ParquetStore
@@ -216,3 +218,26 @@ UNION ALL SELECT 'workflow', workflow_id, workflow_id, day FROM fresh
 UNION ALL SELECT 'result', id, workflow_id_id, archive_date FROM result_archive
 UNION ALL SELECT 'result', t.id, t.workflow_id_id, f.day FROM task_result t JOIN fresh f ON t.workflow_id_id = f.workflow_id
 """
+
+
+def compacted_archives(spark: SparkSession, archives_dir: str) -> DataFrame:
+    """Merge the files of each day of both archives; ``table, archive_date, row_count, files_before, files_after``.
+
+    The archives are the folders ``workflow_archive`` and ``result_archive``; no row changes.
+    """
+    reports = []
+    for spec, archive, schema in ((WORKFLOW, "workflow_archive", parent_schema(FAMILY, True)), (RESULT, "result_archive", child_schema(FAMILY))):
+        path = f"{archives_dir}/{archive}"
+        merged = compact(spark, path, schema, spec.key).select(F.col(ARCHIVE_DATE).alias("_day"), F.col("files").alias("files_before"))
+        rows = spark.read.schema(schema).parquet(path).groupBy(F.col(ARCHIVE_DATE).alias("_stored")).agg(F.count(F.lit(1)).alias("row_count"))
+        days = partition_files(spark, path).join(F.broadcast(merged), F.col(ARCHIVE_DATE).eqNullSafe(F.col("_day")), "left")
+        days = days.join(F.broadcast(rows), F.col(ARCHIVE_DATE).eqNullSafe(F.col("_stored")))
+        reports.append(days.select(F.lit(spec.ledger_name).alias("table"), ARCHIVE_DATE, "row_count",
+                                   F.coalesce("files_before", "files").alias("files_before"), F.col("files").alias("files_after")))
+    return reports[0].unionByName(reports[1])
+
+
+def all_results(sources: tuple[DataFrame, DataFrame], archives: tuple[DataFrame, DataFrame], target: str) -> DataFrame:
+    """Write one table of all results, live or purged, each with its job; both pairs are ``(workflow, results)``."""
+    job = {c: c for c in ("workflow_type", "workflow_name", "user", "workflow_status", "tag")} | {"create_time": "job_create_time"}
+    return unify(sources, archives, FAMILY, job, target)

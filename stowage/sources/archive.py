@@ -8,6 +8,7 @@ of a rewrite disagree.
 * :func:`append_by_name`   add rows, columns matched by name
 * :func:`insert_by_position` add rows, the n-th value into the n-th column
 * :func:`replace_rows`     write a batch so each of its keys is stored once
+* :func:`replace_keys`     put new rows, or none, in place of all rows of some keys
 * :func:`merge_latest`     keyed upsert: per key the row with the highest order value wins
 * :func:`overwrite_table`  replace a whole table by a staged DataFrame
 """
@@ -15,8 +16,9 @@ of a rewrite disagree.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +28,19 @@ from stowage.sources.tables import read_partitioned
 from stowage.spec import ARCHIVE_DATE
 
 
+@dataclass(frozen=True)
+class Holding:
+    """A partitioned Parquet table that keeps rows of one kind."""
+
+    name: str
+    path: str
+    schema: T.StructType
+    partition_col: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path)
+
+
 def _partition_filter(col: str, values: list) -> F.Column:
     present = [v for v in values if v is not None]
     cond = F.col(col).isin(present) if present else F.lit(False)
@@ -92,15 +107,15 @@ def replace_rows(
     Returns the staged batch.
     """
     new = staged(conform_to(batch, schema))
-    _replace_keys(new, target, key, schema, partition_col)
+    replace_keys(new.select(key), new, target, key, schema, partition_col)
     return new
 
 
-def _replace_keys(new: DataFrame, target: str, key: str, schema: T.StructType, partition_col: str) -> None:
-    """Put the staged rows ``new`` in place of all stored rows with their keys.
+def replace_keys(keys: DataFrame, new: DataFrame, target: str, key: str, schema: T.StructType, partition_col: str) -> None:
+    """Put the staged rows ``new`` in place of all stored rows whose ``key`` is in the staged ``keys``.
 
-    The partitions rebuilt are those of the new rows plus those that hold one
-    of their keys today (found on the key and partition columns only); all
+    A key without a new row is deleted. The partitions rebuilt are those of the new rows plus those that hold one
+    of the keys today (found on the key and partition columns only); all
     others are not touched. A partition left without rows is replaced by an
     empty one. Only the stored rows that stay are staged again.
     """
@@ -110,7 +125,7 @@ def _replace_keys(new: DataFrame, target: str, key: str, schema: T.StructType, p
         if not new.isEmpty():
             _write(new, target, "append", partition_col)
         return
-    keys, _ = bounded_broadcast(new.select(key))
+    keys, _ = bounded_broadcast(keys.select(key))
     holding = existing.select(key, partition_col).join(keys, key, "left_semi").select(partition_col)
     dates = [r[0] for r in new.select(partition_col).union(holding).distinct().collect()]
     if not dates:
@@ -201,7 +216,7 @@ def upsert_by_key(
     """
     cols = [f.name for f in schema.fields]
     new = staged(latest_per_key(batch.select(*cols, order_col), key, order_col).select(*cols))
-    _replace_keys(new, target, key, schema, partition_col)
+    replace_keys(new.select(key), new, target, key, schema, partition_col)
 
 
 def append_latest(

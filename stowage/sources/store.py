@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from stowage.operators.selection import bounded_broadcast
 from stowage.session import staged
-from stowage.sources.archive import empty_partitions, overwrite_table
+from stowage.sources.archive import Holding, empty_partitions, overwrite_table, replace_keys
 from stowage.sources.tables import _DECLARED, read_table, table_path
 
 # Partition column of a day-partitioned store table: the wall-clock date of its time column.
@@ -65,6 +65,10 @@ class ParquetStore:
             rows.write.mode("append").parquet(self.path(name))
         return rows
 
+    def holding(self, name: str) -> Holding:
+        """Where and how a day-partitioned table is stored."""
+        return Holding(name, self.path(name), self._stored(name).schema, DAY)
+
     def day_of(self, name: str) -> F.Column:
         """The day under which a row of ``name`` is stored; NULL for a table without days."""
         return F.to_date(F.col(self.partitioned[name])) if name in self.partitioned else F.lit(None).cast("date")
@@ -96,6 +100,15 @@ class ParquetStore:
          .partitionBy(DAY).parquet(self.path(name)))
         empty_partitions(self.spark, self.path(name), DAY, [d for d in days if d not in kept], stored.schema)
 
+    def replace(self, name: str, key: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all rows whose ``key`` is in ``keys`` (both staged); a key without a new row is deleted."""
+        if name not in self.partitioned:
+            kept = self.read(name).join(self._keyset(keys, key), key, "left_anti")
+            self.rewrite(name, kept.unionByName(rows))
+            return
+        rows = rows.withColumn(DAY, self.day_of(name))
+        replace_keys(keys.select(F.col(keys.columns[0]).alias(key)), rows, self.path(name), key, self._stored(name).schema, DAY)
+
     @staticmethod
     def _keyset(keys: DataFrame, column: str) -> DataFrame:
         # Broadcast under an exact size bound, so the stored rows are filtered in place, not shuffled.
