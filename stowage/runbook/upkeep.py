@@ -12,7 +12,7 @@ from stowage.operators.changelog import DELETE, OP, SEQ, TS, after_images
 from stowage.operators.conform import archive_shape
 from stowage.plans.backfill import PARENT_TIME, child_schema, family_rows, parent_schema
 from stowage.plans.compact import compact, partition_files
-from stowage.plans.ledger import DONE
+from stowage.plans.ledger import DONE, coverage
 from stowage.plans.pages import copy_pages
 from stowage.plans.purge import keys_in_range, purge
 from stowage.plans.repair import repair_archive as repair
@@ -70,6 +70,31 @@ GROUP BY h.table_name, h.window_start, h.window_end HAVING count(*) = count(h.la
 """
 
 
+def ledger_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which spans of time earlier copy runs covered and where they left gaps; ``table_name, span_start, span_end, covered``.
+
+    An hour that failed as a whole but was copied in parts is no gap.
+    """
+    return coverage(table(spark, tables_dir, "copy_ledger"))
+
+
+# Cuts time at every bound of a window, looks at each piece and joins neighbours that are alike.
+LEDGER_COVERAGE_SQL = """
+WITH points AS (SELECT table_name, window_start AS t FROM copy_ledger UNION SELECT table_name, window_end FROM copy_ledger),
+pieces AS (SELECT table_name, t, lead(t) OVER (PARTITION BY table_name ORDER BY t) AS next FROM points),
+judged AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM copy_ledger c WHERE c.table_name = p.table_name AND c.status IN ('ok', 'empty')
+    AND c.window_start <= p.t AND c.window_end >= p.next) AS covered
+  FROM pieces p WHERE next IS NOT NULL
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY t) - row_number() OVER (PARTITION BY table_name, covered ORDER BY t) AS run
+  FROM judged
+)
+SELECT table_name, min(t) AS span_start, max(next) AS span_end, covered FROM runs GROUP BY table_name, covered, run
+"""
+
+
 def parent_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version a parent had, with the time it was valid, written as a history table.
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stowage.plans.ledger import coverage
 from stowage.plans.pages import copy_pages
 from stowage.plans.repair import repair_archive
 from stowage.runbook import upkeep as u
@@ -16,6 +17,7 @@ from tests.conftest import assert_same, duck
 
 CASES = [
     (u.ledger_audit, u.LEDGER_AUDIT_SQL),
+    (u.ledger_coverage, u.LEDGER_COVERAGE_SQL),
     (u.parent_history, u.PARENT_HISTORY_SQL),
     (u.backfill_pages, u.BACKFILL_PAGES_SQL),
     (u.restore_purged, u.RESTORE_PURGED_SQL),
@@ -28,6 +30,17 @@ def test_matches_sql(spark, sf01, job, sql):
     assert assert_same(job(spark, sf01), duck(sf01), sql) > 0
 
 
+def test_coverage_of_overlapping_windows(spark):
+    def window(start, end, status, name="t"):
+        return name, dt.datetime(2023, 1, 1, start), dt.datetime(2023, 1, 1, end), status
+
+    log = [window(0, 1, "failed"), window(1, 9, "ok"), window(2, 3, "ok"), window(2, 3, "ok"), window(9, 10, "empty"), window(12, 13, "ok"),
+           window(11, 14, "failed"), window(0, 2, "failed", "never copied"), window(5, 5, "ok", "empty windows")]
+    found = coverage(spark.createDataFrame(log, "table_name string, window_start timestamp_ntz, window_end timestamp_ntz, status string"))
+    assert sorted((r[0], r[1].hour, r[2].hour, r[3]) for r in found.collect()) == [
+        ("never copied", 0, 2, False), ("t", 0, 1, False), ("t", 1, 10, True), ("t", 10, 12, False), ("t", 12, 13, True), ("t", 13, 14, False)]
+
+
 def test_catalog_tables_grow_once(spark, sf01):
     assert u.archive_to_catalog(spark, sf01).count() == u.archive_to_catalog(spark, sf01).count()
 
