@@ -7,7 +7,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from stowage.llm import decontaminate
-from stowage.llm.decontaminate import SeedIndex, drop_contaminated, find_overlaps
+from stowage.llm.decontaminate import SeedIndex, drop_contaminated, find_overlaps, plain_words
 from tests.llm.rows import documents, frame, words
 
 
@@ -45,6 +45,36 @@ def test_planted_passages_are_found_and_others_are_not(spark, monkeypatch):
     assert drop_contaminated(docs, items).count() == len(rows) - len(leaks)
 
 
+def overlap(text, item):
+    """Whether any alignment of the two has enough agreeing words, by trying them all."""
+    text, item = plain_words(text), plain_words(item)
+    for shift in range(1 - len(item), len(text)):
+        same = [0 <= shift + i < len(text) and text[shift + i] == w for i, w in enumerate(item)]
+        if 5 * sum(same) >= 4 * len(item):
+            return True
+        if sum(same) >= 13:
+            stretches = (same[i:j] for i in range(len(same)) for j in range(i + 13, len(same) + 1))
+            if any(sum(x) >= 13 and 5 * sum(x) >= 4 * len(x) for x in stretches):
+                return True
+    return False
+
+
+def test_the_same_overlaps_as_by_trying_every_alignment(spark):
+    draw, items = random.Random(8), dict(benchmark()[:6])
+    rows = []
+    for i in range(150):  # made-up leaks: a part of an item with some words replaced
+        source = items[draw.randrange(6)].split()
+        start = draw.randrange(len(source) - 6)
+        part = source[start : start + draw.randint(6, 40)]
+        share = draw.choice([0, 0.1, 0.2, 0.3])
+        part = ["instead" if draw.random() < share else w for w in part]
+        rows.append((i, " ".join([*words(draw, 10), *part, *words(draw, 10)]), "xx", "s", 0))
+    expected = {(i, n) for i, text, *_ in rows for n, item in items.items() if overlap(text, item)}
+    found = find_overlaps(frame(spark, rows), frame(spark, benchmark(), "item_id long, text string")).select("doc_id", "item_id").collect()
+    assert 30 < len(expected) < 140
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
 def test_only_the_last_block_s_index_is_kept(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 300)
     sent, broadcast = [], SparkContext.broadcast
