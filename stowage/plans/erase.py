@@ -41,13 +41,14 @@ def erase(spark: SparkSession, holding: Holding, key: str, keys: DataFrame) -> D
 def erase_families(spark: SparkSession, parents: list[Holding], children: list[Holding], rel: Relation, column: str, value, keys_path: str) -> DataFrame:
     """Erase all parents that ever had ``value`` in ``column``, and their children; ``table, key, row_count``.
 
-    The keys are written to ``keys_path`` before anything is deleted: once some
+    The keys are added to those at ``keys_path`` before anything is deleted: once some
     tables are rewritten, the others may no longer show whose rows they hold.
-    After a failure, call :func:`erase` with those keys for every table.
+    After a failure, the same call finishes the work.
     """
     owned, born = keys_to_erase([h.read(spark) for h in parents], [h.read(spark) for h in children], rel, column, value)
     for spec, keys in ((rel.parent, owned), (rel.child, born)):
-        keys.write.parquet(f"{keys_path}/{spec.name}")
+        keys.write.mode("append").parquet(f"{keys_path}/{spec.name}")
+    owned, born = (staged(spark.read.parquet(f"{keys_path}/{spec.name}").distinct()) for spec in (rel.parent, rel.child))
     due = [(h, rel.child.key, born) for h in children] + [(h, rel.parent.key, owned) for h in parents]
     # With the keys fixed, the tables are independent: rewrite them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(due)) as pool:

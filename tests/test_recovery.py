@@ -51,6 +51,31 @@ def test_erased_families_leave_every_table_and_nothing_else_does(spark, sf001, t
     assert store.read("workflow").where("user = 'u0001'").isEmpty()
 
 
+def test_an_erasure_that_failed_halfway_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    store = ParquetStore(spark, str(tmp_path / "store"), {"workflow": "create_time", "workflow_changes": "_ts", "task_result": "create_time"})
+    # Only the log still shows that the job was once the user's.
+    store.rewrite("workflow", rows(spark, WORKFLOW_SCHEMA, {"workflow_id": "p", "user": "other"}, {"workflow_id": "q", "user": "other"}))
+    store.rewrite("workflow_changes", rows(spark, CHANGE_SCHEMA, {"_seq": 1, "_op": "+I", "_ts": NOON, "workflow_id": "p", "user": "gone"}))
+    store.rewrite("task_result", rows(spark, RESULT_SCHEMA, {"id": "c", "workflow_id_id": "p"}, {"id": "d", "workflow_id_id": "q"}))
+
+    def run():
+        parents = [store.holding("workflow"), store.holding("workflow_changes")]
+        return erase_families(spark, parents, [store.holding("task_result")], FAMILY, "user", "gone", str(tmp_path / "keys"))
+
+    def failing(session, holding, key, keys):
+        if holding.name == "workflow":
+            raise OSError("made up")
+        return erase(session, holding, key, keys)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("stowage.plans.erase.erase", failing)
+        run()
+    assert store.read("workflow_changes").isEmpty() and store.read("workflow").count() == 2
+    assert [tuple(x) for x in run().collect()] == [("workflow", "p", 1)]
+    assert [x[0] for x in store.read("workflow").select("workflow_id").collect()] == ["q"]
+    assert [x[0] for x in store.read("task_result").select("id").collect()] == ["d"]
+
+
 @pytest.mark.parametrize("by_day", [{}, {"workflow": "create_time"}])
 def test_undone_table_holds_the_earlier_images(spark, tmp_path, by_day):
     def change(seq, op, key, status, hours):
