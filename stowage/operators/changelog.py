@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.operators.ranking import min_before, rank_within
-from stowage.session import staged
+from stowage.operators.ranking import min_before, with_neighbours
 from stowage.sources.archive import latest_per_key
 
 INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE = "+I", "-U", "+U", "-D"
@@ -24,6 +23,9 @@ KIND_NAMES = {INSERT: "insert", UPDATE_BEFORE: "update_before", UPDATE_AFTER: "u
 
 SEQ, OP, TS = "_seq", "_op", "_ts"
 
+# Digest of a change row's image.
+IMAGE = "_image"
+
 
 def kind_of(op_col: str = OP) -> F.Column:
     """The row kind name of an operation code."""
@@ -109,36 +111,41 @@ def replay_findings(changes: DataFrame, key: str, position_col: str) -> DataFram
 _FITS = {INSERT: [UPDATE_BEFORE, DELETE], UPDATE_AFTER: [UPDATE_BEFORE, DELETE], UPDATE_BEFORE: [UPDATE_AFTER], DELETE: [INSERT]}
 
 
+def image_digests(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Change rows with a digest in place of their image: ``_seq, _op, <key>, _image``.
+
+    Images are equal in all ``columns`` if their digests are: NULLs are equal, NaNs too, and so are both zeros.
+    """
+    # Adding zero makes a negative zero equal to zero.
+    texts = [(F.col(f.name) + 0.0 if f.dataType.typeName() == "double" else F.col(f.name)).cast("string").alias(f.name)
+             for f in changes.schema.fields if f.name in columns]
+    return changes.select(SEQ, OP, key, F.unhex(F.sha2(F.to_json(F.struct(*texts)), 256)).alias(IMAGE))
+
+
 def log_gaps(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Signs of lost rows in a change log that holds each ``_seq`` once.
+    """Signs of lost rows in a change log that holds each ``_seq`` once: :func:`digest_gaps` of its images' ``columns``."""
+    return digest_gaps(image_digests(changes, key, columns), key)
+
+
+def digest_gaps(digests: DataFrame, key: str) -> DataFrame:
+    """Signs of lost rows in a change log given as :func:`image_digests`, each ``_seq`` once.
 
     ``order``: a row that can't follow the one before it of its key. ``image``: an
-    update-before or delete row that fits, but differs from the row before in
-    some of ``columns``. ``open``: an update-before row that ends its key's log.
+    update-before or delete row that fits, but has another image than the row
+    before. ``open``: an update-before row that ends its key's log.
     Output: ``_seq, finding, <key>, previous_seq``.
 
-    Rows are numbered within their key over range partitions and meet the one
-    before by key and number, so a key with very many changes spreads over many
-    tasks. Images are compared by a digest of their text.
+    A key with very many changes spreads over many tasks.
     """
-    # Adding zero makes a negative zero equal to zero.
-    texts = [(F.col(f.name) + 0.0 if f.dataType.typeName() == "double" else F.col(f.name)).cast("string").alias(f.name)
-             for f in changes.schema.fields if f.name in columns]
-    narrow = changes.select(SEQ, OP, key, F.sha2(F.to_json(F.struct(*texts)), 256).alias("_image"))
-    numbered = staged(rank_within(narrow, SEQ, [key], "_number"))
-    before = numbered.select(F.col(key).alias("_key"), (F.col("_number") + 1).alias("_next"), F.col(SEQ).alias("previous_seq"),
-                             F.col(OP).alias("_before"), F.col("_image").alias("_previous"))
-    pairs = numbered.join(before, (F.col(key) == F.col("_key")) & (F.col("_number") == F.col("_next")), "left")
-    last = numbered.groupBy(key).agg(F.max_by(OP, "_number").alias("_end"), F.max(SEQ).alias("_last")).where(F.col("_end") == UPDATE_BEFORE)
-    pairs = pairs.join(last.select(F.col("_last")), F.col(SEQ) == F.col("_last"), "left")
-    fits = F.coalesce(F.col("_before"), F.lit(DELETE))
+    pairs = with_neighbours(digests, SEQ, key, "_before", "_last")
+    fits = F.coalesce(F.col("_before")[OP], F.lit(DELETE))
     fits = F.array_contains(F.create_map(*(x for op, after in _FITS.items() for x in (F.lit(op), F.array(*map(F.lit, after)))))[fits], F.col(OP))
     found = F.array(
         F.when(~fits, "order"),
-        F.when(fits & F.col(OP).isin(UPDATE_BEFORE, DELETE) & (F.col("_image") != F.col("_previous")), "image"),
-        F.when(F.col("_last").isNotNull(), "open"),
+        F.when(fits & F.col(OP).isin(UPDATE_BEFORE, DELETE) & (F.col(IMAGE) != F.col("_before")[IMAGE]), "image"),
+        F.when(F.col("_last") & (F.col(OP) == UPDATE_BEFORE), "open"),
     )
-    return pairs.select(SEQ, F.explode(F.array_compact(found)).alias("finding"), key, "previous_seq")
+    return pairs.select(SEQ, F.explode(F.array_compact(found)).alias("finding"), key, F.col("_before")[SEQ].alias("previous_seq"))
 
 
 # Operation codes of a before/after change envelope: create, snapshot read, update, delete.

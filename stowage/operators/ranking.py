@@ -87,3 +87,27 @@ def min_before(df: DataFrame, value_col: str, order_col: str, group_cols: tuple[
     stats, _ = bounded_broadcast(stats)
     joined = with_local.join(stats, [_PART, *groups], "inner")
     return joined.withColumn(out_col, F.least(F.col("_local_min"), F.col("_carry"))).drop(_PART, "_local_min", "_carry")
+
+
+def with_neighbours(df: DataFrame, order_col: str, group_col: str, before_col: str, last_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``before_col``, the row before in the same group as a struct (NULL for the first), and ``last_col``, whether none follows.
+
+    Like :func:`min_before`, a large group is spread over range partitions:
+    neighbours are found within each task's slice, and a small table of the
+    slices' first and last rows joins the slices. A NULL group has no rows before.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = F.struct(group_col, order_col, *[c for c in df.columns if c not in (group_col, order_col)])
+    order = [F.col(group_col).asc_nulls_first(), F.col(order_col).asc_nulls_first()]
+    sliced = staged(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
+    # One row per task; structs compare by group, then order.
+    ends = sliced.groupBy(_PART).agg(F.min(F.struct(group_col)).alias("_low"), F.max(row).alias("_high"))
+    slices = Window.orderBy(_PART)
+    ends = staged(ends.select(_PART, F.lag("_high").over(slices).alias("_earlier"), F.lead("_low").over(slices).alias("_later")))
+    local = Window.partitionBy(_PART, group_col).orderBy(order_col)
+    near = sliced.select("*", F.lag(row).over(local).alias("_before"), F.lead(F.lit(True)).over(local).alias("_followed"))
+    carried = F.when(F.col("_earlier")[group_col] == F.col(group_col), F.col("_earlier"))
+    followed = F.col("_followed").isNotNull() | (F.col("_later").isNotNull() & F.col("_later")[group_col].eqNullSafe(F.col(group_col)))
+    return near.join(F.broadcast(ends), _PART).select(
+        *df.columns, F.when(F.col(group_col).isNotNull(), F.coalesce("_before", carried)).alias(before_col), (~followed).alias(last_col)
+    )

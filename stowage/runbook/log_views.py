@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.asof import current_version
-from stowage.operators.changelog import DELETE, OP, SEQ, TS, UPDATE_BEFORE, log_gaps
+from stowage.operators.changelog import DELETE, OP, SEQ, TS, UPDATE_BEFORE, digest_gaps, image_digests
 from stowage.runbook.changes import stored_stream
 from stowage.runbook.common import scratch, table
 from stowage.sources.archive import latest_per_key
-from stowage.spec import CHANGE_SCHEMA, FAMILY, RESULT, RESULT_CHANGE_SCHEMA, WORKFLOW
+from stowage.spec import FAMILY, RESULT, WORKFLOW
 from stowage.streaming.cdc import read_keyed, run_keyed_sink
 from stowage.streaming.counts import change_events, read_counts, run_counts
 
@@ -71,14 +71,16 @@ FROM task_result t LEFT JOIN found f ON f.id = t.id LEFT JOIN log l ON l._seq =
 def find_log_gaps(spark: SparkSession, parent_log: DataFrame, child_log: DataFrame) -> DataFrame:
     """Where the change logs, given as streams, lost rows: ``table, _seq, finding, key, previous_seq``.
 
-    Rows are stored once as they arrive and judged in the order of ``_seq``, so
-    late rows and replays make no difference, nor how the log is cut into batches.
+    Rows are stored once as they arrive, with a digest in place of their image, and
+    judged in the order of ``_seq``, so late rows and replays make no difference,
+    nor how the log is cut into batches.
     """
     found = None
-    for name, log, schema, spec in (("workflow", parent_log, CHANGE_SCHEMA, WORKFLOW), ("result", child_log, RESULT_CHANGE_SCHEMA, RESULT)):
+    for name, log, spec in (("workflow", parent_log, WORKFLOW), ("result", child_log, RESULT)):
         root = scratch(spark, "log_gaps")
-        run_keyed_sink(log, SEQ, f"{root}/changes", f"{root}/checkpoint", schema)
-        gaps = log_gaps(read_keyed(spark, f"{root}/changes", schema, SEQ), spec.key, spec.columns)
+        digests = image_digests(log, spec.key, spec.columns)
+        run_keyed_sink(digests, SEQ, f"{root}/changes", f"{root}/checkpoint", digests.schema)
+        gaps = digest_gaps(read_keyed(spark, f"{root}/changes", digests.schema, SEQ), spec.key)
         gaps = gaps.select(F.lit(name).alias("table"), SEQ, "finding", F.col(spec.key).alias("key"), "previous_seq")
         found = gaps if found is None else found.unionByName(gaps)
     return found

@@ -9,7 +9,9 @@ from collections import Counter
 import pytest
 
 from stowage.operators.changelog import log_gaps
+from stowage.operators.ranking import with_neighbours
 from stowage.runbook import log_views as v
+from stowage.spec import CHANGE_SCHEMA, RESULT_CHANGE_SCHEMA
 from stowage.streaming import counts
 from stowage.streaming.counts import counts_applier, read_counts
 from tests.conftest import assert_same, duck
@@ -79,3 +81,35 @@ def test_each_kind_of_gap(spark):
     assert sorted(map(tuple, found.select("_seq", "finding", "k", "previous_seq").collect())) == [
         (6, "open", "b", None), (6, "order", "b", None), (9, "order", "c", 8), (12, "order", "d", 11), (14, "image", "e", 13), (14, "open", "e", 13),
     ]
+
+
+def test_gap_check_does_not_store_images(spark, tmp_path, monkeypatch):
+    """Made-up changes whose texts are far larger than their keys."""
+    draw, moment, size = random.Random(3), dt.datetime(2024, 1, 1), 100_000
+    logs = []
+    for schema in (CHANGE_SCHEMA, RESULT_CHANGE_SCHEMA):
+        rows = [{"_seq": i, "_op": op, "_ts": moment, schema.names[3]: "k", "log": text * 2}
+                for text in [draw.randbytes(size // 2).hex()] for i, op in enumerate(["+I", "-U", "-D"])]
+        folder = str(tmp_path / schema.names[3])
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(folder)
+        logs.append(spark.readStream.schema(schema).parquet(folder))
+    work = iter([tmp_path / "work1", tmp_path / "work2"])
+    monkeypatch.setattr(v, "scratch", lambda *_: str(next(work)))
+    found = v.find_log_gaps(spark, *logs)
+    assert sorted(map(tuple, found.collect())) == [("result", 2, "order", "k", 1), ("workflow", 2, "order", "k", 1)]
+    stored = [sum(f.stat().st_size for f in (tmp_path / w / "changes").rglob("*.parquet")) for w in ("work1", "work2")]
+    assert 0 < max(stored) < size // 2
+
+
+def test_neighbours_across_tasks(spark):
+    """Made-up rows: one group larger than a task's share, small ones, and rows without a group."""
+    draw = random.Random(5)
+    rows = [(i, draw.choice(["a", "m", "m", "m", "m", "m", "z", f"g{i % 40}", None])) for i in range(400)]
+    earlier, last = {}, {}
+    expected = {}
+    for i, g in rows:
+        expected[i] = None if g is None else earlier.get(g)
+        earlier[g] = last[g] = i
+    found = with_neighbours(spark.createDataFrame(rows, "n long, g string"), "n", "g", "before", "is_last", partitions=16).collect()
+    assert {r.n: r.before and r.before.n for r in found} == expected and len(found) == len(rows)
+    assert {r.n for r in found if r.is_last} == set(last.values())
